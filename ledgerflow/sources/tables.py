@@ -9,10 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 INPUT_TABLES = ("txn_raw", "customers", "customer_orders", "txn_types")
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir``; Parquet gives column pruning and
     filter pushdown into the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(input_path(data_dir, name))
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table as a stream: the file source watches ``data_dir``
+    and picks up the table's files as they land."""
+    schema = read_input(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:
