@@ -1,6 +1,8 @@
-"""Streaming jobs over the landed transactions. Each stream runs until it has
-processed everything landed (available-now trigger) and is then started again
-from its checkpoint, which must add nothing."""
+"""Incremental ingestion jobs over the landed transactions.
+
+Each stream runs until it has processed everything landed (available-now
+trigger) and is then started again from its checkpoint, which must add
+nothing; the file loader is likewise run again with no new file."""
 
 from __future__ import annotations
 
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs import sqlparts
 from ledgerflow.jobs.workspace import fresh_schema
+from ledgerflow.plans.file_loads import FILE_KEY, load_new_files
 from ledgerflow.session import state_root
 from ledgerflow.sources import tables
 from ledgerflow.streaming import daily_totals, dedup, ingest
@@ -100,3 +103,17 @@ def stream_daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         _checkpoint(spark, schema, "daily"),
     )
     return daily_totals.current_totals(spark.table(updates))
+
+
+def bronze_incremental_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed files into bronze over three runs: after the first half of
+    the files (by landing day) has arrived, after all have, and once more
+    with nothing new. Returns bronze in landed column order."""
+    landed = tables.txn_raw(spark, data_dir)
+    bronze = f"{fresh_schema(spark, 'files')}.transactions"
+    names = [r[FILE_KEY] for r in landed.select(FILE_KEY).distinct().orderBy(FILE_KEY).collect()]
+    half = names[len(names) // 2] if names else ""
+    load_new_files(landed.filter(landed[FILE_KEY] < half), bronze)
+    load_new_files(landed, bronze)
+    load_new_files(landed, bronze)
+    return spark.table(bronze).select(*landed.columns, "_ingested_at", "_source_file")
