@@ -24,6 +24,32 @@ GOLD_CUSTOMER_RISK_SQL = sqlparts.GOLD
 RISK_SUMMARY_REPORT_SQL = sqlparts.RISK_SUMMARY
 LAYERED_RISK_RUN_SQL = sqlparts.RISK_SUMMARY
 LAYERED_RUN_RESUME_SQL = sqlparts.RISK_SUMMARY
+CHECK_LAYERS_NOT_EMPTY_SQL = sqlparts.with_gold(
+    """
+SELECT 'not_empty:bronze' AS "check", count(*) AS observed, count(*) > 0 AS passed FROM txn_raw
+UNION ALL SELECT 'not_empty:silver', count(*), count(*) > 0 FROM silver
+UNION ALL SELECT 'not_empty:gold', count(*), count(*) > 0 FROM gold"""
+)
+DATA_QUALITY_REPORT_SQL = sqlparts.with_gold(
+    """
+, tiers AS (SELECT CASE WHEN total_amount >= 1000 THEN 'high' WHEN total_amount >= 100 THEN 'medium'
+                        ELSE 'low' END AS spend_tier FROM customer_orders),
+checks AS (
+  SELECT 'not_empty:bronze' AS "check", count(*) AS observed FROM txn_raw
+  UNION ALL SELECT 'not_empty:silver', count(*) FROM silver
+  UNION ALL SELECT 'not_empty:gold', count(*) FROM gold
+  UNION ALL SELECT 'accepted:spend_tier', count(*) FILTER (WHERE spend_tier IS NULL OR spend_tier NOT IN ('high', 'medium', 'low')) FROM tiers
+  UNION ALL SELECT 'accepted:risk_profile', count(*) FILTER (WHERE risk_profile IS NULL OR risk_profile NOT IN ('Low', 'Medium', 'High')) FROM gold
+  UNION ALL SELECT 'silver_customer_known', count(*) FROM silver s WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.id = s.customer_id)
+  UNION ALL SELECT 'orders_customer_known', count(*) FROM customer_orders o
+            WHERE o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.id = o.customer_id)
+  UNION ALL SELECT 'silver_unique_transaction_id', count(*) FROM (SELECT transaction_id FROM silver GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'gold_total_matches_silver',
+            CASE WHEN (SELECT sum(amount) FROM silver) IS NOT DISTINCT FROM (SELECT sum(total_amount) FROM gold) THEN 0 ELSE 1 END)
+SELECT "check", CAST(observed AS BIGINT) AS observed,
+       CASE WHEN "check" LIKE 'not_empty:%' THEN observed > 0 ELSE observed = 0 END AS passed
+FROM checks"""
+)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
