@@ -169,21 +169,20 @@ def describe_column(df: DataFrame, column: str, name: str | None = None) -> Data
 
 def profile_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: HyperLogLog++ estimate of distinct non-null values and the
-    exact null count. ``rsd`` 0.01 keeps estimates well inside 5% of exact."""
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-    one = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"d{i}").alias("approx_distinct"),
-            F.col(f"n{i}").alias("exact_nulls"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return _unpivot(one, entries)
+    exact null count. ``rsd`` 0.01 keeps estimates well inside 5% of exact.
+
+    Values are unpivoted to (column, text) first so each column gets one
+    sketch in a narrow aggregate; text is a one-to-one rendering of every
+    supported type, so distinct counts are unchanged.
+    """
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    )
+    values = df.select(F.explode(entries).alias("e")).select("e.*")
+    return values.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).alias("exact_nulls"),
+    )
 
 
 def amount_quantiles(
