@@ -97,6 +97,45 @@ SELECT source_file, count(*) AS row_count, count(d) AS dated_rows,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM (SELECT *, {sqlparts.iso_date('transaction_date')} AS d FROM txn_raw) GROUP BY source_file"""
 
+TRANSACTION_RESENDS_SQL = f"""
+WITH rows AS (
+  SELECT {sqlparts.whole_number('transaction_id')} AS transaction_id,
+         {sqlparts.whole_number('customer_id')} AS customer_id,
+         {sqlparts.iso_date('transaction_date')} AS transaction_date,
+         {sqlparts.amount('amount')} AS amount,
+         NULLIF(lower({sqlparts.strip('transaction_type')}), '') AS transaction_type,
+         NULLIF(lower({sqlparts.strip('channel')}), '') AS channel,
+         NULLIF(upper({sqlparts.strip('currency')}), '') AS currency,
+         NULLIF({sqlparts.strip('merchant')}, '') AS merchant,
+         landed_at, source_file
+  FROM txn_raw),
+valid AS (SELECT * FROM rows
+          WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND (amount IS NULL OR amount >= 0)),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at ASC NULLS LAST, {{rest}}) AS first_rn,
+    row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC NULLS LAST, {{rest}}) AS last_rn,
+    count(DISTINCT source_file) OVER (PARTITION BY transaction_id) AS landed_files
+  FROM valid)
+SELECT f.transaction_id, f.landed_files, f.landed_at AS first_landed_at, l.landed_at AS final_landed_at,
+       f.amount AS first_amount, l.amount AS final_amount,
+       f.transaction_date AS first_transaction_date, l.transaction_date AS final_transaction_date,
+       f.customer_id AS first_customer_id, l.customer_id AS final_customer_id,
+       f.amount IS DISTINCT FROM l.amount AS amount_changed,
+       f.transaction_date IS DISTINCT FROM l.transaction_date AS date_changed,
+       f.customer_id <> l.customer_id AS customer_changed
+FROM ranked f JOIN ranked l ON f.transaction_id = l.transaction_id AND f.first_rn = 1 AND l.last_rn = 1
+WHERE f.landed_files > 1""".replace(
+    "{rest}",
+    "transaction_date DESC NULLS LAST, amount DESC NULLS LAST, customer_id ASC NULLS LAST, "
+    "transaction_type ASC NULLS LAST, channel ASC NULLS LAST, currency ASC NULLS LAST, merchant ASC NULLS LAST",
+)
+
+
+def transaction_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent transactions: first valid arrival against the silver survivor."""
+    return reports.transaction_resends(tables.txn_raw(spark, data_dir))
+
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(tables.txn_raw(spark, data_dir))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parse import parse_iso_date
 from ledgerflow.functions.text import tidy
+from ledgerflow.operators.cleaning import is_valid_row, silver_order, silver_values
+from ledgerflow.operators.ordering import first_per_key
 from ledgerflow.operators.risk import FAILED_TYPE
 
 # A landed row is late when it lands this many days (or more) after
@@ -194,3 +196,44 @@ def late_arrival_by_file(landed: DataFrame, late_after_days: int = LATE_AFTER_DA
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
+
+
+def transaction_resends(landed: DataFrame) -> DataFrame:
+    """Per transaction id whose valid rows came in more than one landed file:
+    its first valid arrival against its silver survivor, and whether amount,
+    date or customer changed between them.
+
+    Three one-row-per-id results (file count, first arrival, survivor) are
+    each computed with map-side pruning and then joined on the id.
+    """
+    rows = landed.select(*[v.alias(k) for k, v in silver_values().items()], "source_file").filter(is_valid_row())
+    files = (
+        rows.groupBy("transaction_id")
+        .agg(F.count_distinct("source_file").alias("landed_files"))
+        .filter(F.col("landed_files") > 1)
+    )
+    order = silver_order()
+    first_order = [F.col("landed_at").asc_nulls_last()] + order[1:]
+    keep = ["transaction_id", "landed_at", "amount", "transaction_date", "customer_id"]
+    first = first_per_key(rows, ["transaction_id"], first_order).select(
+        "transaction_id", *[F.col(c).alias(f"first_{c}") for c in keep[1:]]
+    )
+    last = first_per_key(rows, ["transaction_id"], order).select(
+        "transaction_id", *[F.col(c).alias(f"final_{c}") for c in keep[1:]]
+    )
+    out = files.join(first, "transaction_id").join(last, "transaction_id")
+    return out.select(
+        "transaction_id",
+        "landed_files",
+        "first_landed_at",
+        "final_landed_at",
+        "first_amount",
+        "final_amount",
+        "first_transaction_date",
+        "final_transaction_date",
+        "first_customer_id",
+        "final_customer_id",
+        (~F.col("first_amount").eqNullSafe(F.col("final_amount"))).alias("amount_changed"),
+        (~F.col("first_transaction_date").eqNullSafe(F.col("final_transaction_date"))).alias("date_changed"),
+        (F.col("first_customer_id") != F.col("final_customer_id")).alias("customer_changed"),
+    )
