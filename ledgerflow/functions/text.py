@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as it occurs in landed files: spaces and tabs.
+WS_CHARS = " \t"
 WS_CLASS = "[ \\t]"
-_EDGES = f"^{WS_CLASS}+|{WS_CLASS}+$"
-_BLANK = f"^{WS_CLASS}*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,13 +19,16 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Remove leading and trailing spaces and tabs (a native trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:
-    """Strip the edges and turn every inner run of spaces and tabs into one space."""
-    return F.regexp_replace(strip_ws(c), f"{WS_CLASS}+", " ")
+    """Strip the edges and turn every inner run of spaces and tabs into one
+    space; the regular expression only runs on values that need it."""
+    t = strip_ws(c)
+    needs = t.contains("  ") | t.contains("\t")
+    return F.when(needs, F.regexp_replace(t, f"{WS_CLASS}+", " ")).otherwise(t)
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -37,12 +39,12 @@ def blank_to_null(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for a non-null value that is empty or only spaces and tabs."""
-    return F.coalesce(_col(c).rlike(_BLANK), F.lit(False))
+    return F.coalesce(strip_ws(c) == "", F.lit(False))
 
 
 def is_padded(c: Column | str) -> Column:
     """True for a non-null value with a leading or trailing space or tab."""
-    return F.coalesce(_col(c).rlike(f"^{WS_CLASS}|{WS_CLASS}$"), F.lit(False))
+    return F.coalesce(strip_ws(c) != _col(c), F.lit(False))
 
 
 def tidy(c: Column | str, case: str | None = None, collapse: bool = True) -> Column:

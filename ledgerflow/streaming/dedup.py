@@ -1,11 +1,12 @@
 """Streaming first-arrival deduplication of transactions.
 
-Rows are parsed and filtered by the silver rules as they stream in; a
-stateful operator keyed by transaction id emits an id's first valid row and
-remembers the id, so later copies and re-sends are dropped - across
-micro-batches and across restarts, since the state is checkpointed. Within
-one micro-batch the earliest landed row wins, ties broken by the silver
-survivor order.
+Rows are parsed and filtered by the silver rules as they stream in. Each
+micro-batch is reduced to one row per transaction id - the earliest landed,
+ties broken by the silver survivor order - in two vectorised passes: first
+within every input partition (so a hot id is collapsed before the shuffle),
+then within every id-hash partition. Spark's native streaming deduplication
+then keeps the seen ids in its checkpointed state store and emits an id only
+the first time it appears, across micro-batches and restarts.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.operators.cleaning import finish_silver, is_valid_row, silver_values
 
@@ -35,32 +34,35 @@ _SORT_KEYS = [
 ]
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if len(rows) > 1:
-        cols = [c for c, _ in _SORT_KEYS]
-        rows = rows.sort_values(cols, ascending=[a for _, a in _SORT_KEYS], na_position="last", kind="mergesort")
-    state.update((True,))
-    yield rows.head(1)
+def _best(rows: pd.DataFrame) -> pd.DataFrame:
+    ordered = rows.sort_values(
+        [c for c, _ in _SORT_KEYS],
+        ascending=[a for _, a in _SORT_KEYS],
+        na_position="last",
+        kind="mergesort",
+    )
+    return ordered.drop_duplicates("transaction_id", keep="first")
+
+
+def _best_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per id over all Arrow batches of a partition; memory grows with
+    the distinct ids of the partition, not its rows."""
+    kept = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        kept = _best(batch if kept is None else pd.concat([kept, _best(batch)], ignore_index=True))
+    if kept is not None:
+        yield kept
 
 
 def first_arrivals(landed: DataFrame) -> DataFrame:
     """Streaming silver rows: one per transaction id, its first valid arrival."""
     candidates = landed.select(*[v.alias(k) for k, v in silver_values().items()]).filter(is_valid_row())
-    schema = T.StructType([f for f in candidates.schema.fields])
-    chosen = candidates.groupBy("transaction_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return finish_silver(chosen)
+    schema = candidates.schema
+    local = candidates.mapInPandas(_best_per_id, schema)
+    per_id = local.repartition("transaction_id").mapInPandas(_best_per_id, schema)
+    return finish_silver(per_id.dropDuplicates(["transaction_id"]))
 
 
 # Python workers receive this module's functions by value, so executors need
