@@ -63,17 +63,19 @@ FROM (SELECT amount, {sqlparts.amount('amount')} AS v,
              coalesce(lower({sqlparts.strip('amount')}) IN ('nan', 'inf', 'infinity', '-infinity'), false) AS nf
       FROM txn_raw)"""
 
+def _describe_sql(column: str, source: str) -> str:
+    return f"""
+SELECT '{column}' AS column_name, n AS count, CASE WHEN n > 0 THEN s1 / n END AS mean,
+       CASE WHEN n >= 2 THEN sqrt(greatest((s2 - s1 * s1 / n) / (n - 1), 0.0)) END AS stddev,
+       min_value, max_value
+FROM (SELECT count({column}) AS n, CAST(sum({column}) AS DOUBLE) AS s1,
+             CAST(sum({column} * {column}) AS DOUBLE) AS s2,
+             CAST(min({column}) AS DOUBLE) AS min_value, CAST(max({column}) AS DOUBLE) AS max_value
+      FROM {source})"""
+
+
 PROFILE_DESCRIBE_SILVER_SQL = sqlparts.with_silver(
-    """
-SELECT 'amount' AS column_name, count(amount) AS count, avg(CAST(amount AS DOUBLE)) AS mean,
-       CASE WHEN count(amount) >= 2 THEN stddev_samp(CAST(amount AS DOUBLE)) END AS stddev,
-       CAST(min(amount) AS DOUBLE) AS min_value, CAST(max(amount) AS DOUBLE) AS max_value
-FROM silver
-UNION ALL
-SELECT 'total_amount', count(total_amount), avg(CAST(total_amount AS DOUBLE)),
-       CASE WHEN count(total_amount) >= 2 THEN stddev_samp(CAST(total_amount AS DOUBLE)) END,
-       CAST(min(total_amount) AS DOUBLE), CAST(max(total_amount) AS DOUBLE)
-FROM customer_orders"""
+    _describe_sql("amount", "silver") + " UNION ALL " + _describe_sql("total_amount", "customer_orders")
 )
 
 
