@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every ledgerflow job is designed around: adaptive execution (runtime
-# coalescing and skew-join splitting), UTC session time and no web UI.
+# coalescing and skew-join splitting), UTC session time, no web UI, and a
+# RocksDB state store, which keeps streaming state (every transaction id seen)
+# on local disk instead of executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
