@@ -155,10 +155,3 @@ def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer row with each matching order (``orders.customer_id =
     customers.id``), or one null-padded row when it has none."""
     return join_customers_orders(customers, orders, "left", key_name="id")
-
-
-def tier_value(df: DataFrame, group: list[str]) -> DataFrame:
-    """Order count and total amount per group."""
-    return df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("total_amount")
-    )
