@@ -32,6 +32,8 @@ from ledgerflow.operators.risk import GOLD_COLUMNS, gold_customer_rows
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
 BUCKET = "_bucket"
+# Buckets per table; size it so one bucket holds a few hundred megabytes, as a
+# merge rewrites whole buckets.
 DEFAULT_BUCKETS = 16
 
 
@@ -65,12 +67,13 @@ def overwrite_buckets(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace exactly the buckets present in ``rows``; others stay as they are.
 
     ``rows`` is checkpointed first (cutting its lineage to the table being
-    replaced), then written one file per bucket.
+    replaced). It is written without a further shuffle: every task writes
+    its share of each bucket, so no bucket is funnelled through one task.
     """
     columns = spark.table(name).columns
     staged = rows.select(*columns).checkpoint(eager=True)
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        staged.repartition(BUCKET).write.mode("overwrite").insertInto(name)
+        staged.write.mode("overwrite").insertInto(name)
 
 
 def merge_order() -> list[Column]:
