@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import layers as layer_jobs
+from ledgerflow.jobs import streaming as streaming_jobs
+from ledgerflow.jobs.exercises import orders_preview_limit
 from ledgerflow.jobs import profiling as profiling_jobs
 from ledgerflow.operators import cleaning, profiling
 from ledgerflow.operators.risk import gold_customer_rows, risk_summary
@@ -102,3 +104,23 @@ def test_profiles_find_seeded_defects(landed):
     strings = {r["column_name"]: r for r in profiling.profile_strings(landed).collect()}
     for r in strings.values():
         assert r["distinct_folded"] <= r["distinct_raw"]
+
+
+@pytest.mark.parametrize("job", ["bronze_landing", "bronze_stream_ingest", "bronze_incremental_files"])
+def test_bronze_loads_round_trip_the_landed_rows(spark, job):
+    folder = data_dir("sf0.001")
+    fn = getattr(layer_jobs, job, None) or getattr(streaming_jobs, job)
+    bronze = fn(spark, folder)
+    landed = tables.txn_raw(spark, folder)
+    assert bronze.columns == landed.columns + ["_ingested_at", "_source_file"]
+    rows = bronze.drop("_ingested_at", "_source_file")
+    assert rows.count() == landed.count()
+    assert rows.exceptAll(landed).count() == 0 and landed.exceptAll(rows).count() == 0
+    assert bronze.filter(F.col("_source_file") != "transactions.csv").count() == 0
+
+
+def test_preview_is_a_sub_multiset(spark):
+    folder = data_dir("sf0.001")
+    preview = orders_preview_limit(spark, folder)
+    assert preview.count() == 20
+    assert preview.exceptAll(tables.customer_orders(spark, folder)).count() == 0
