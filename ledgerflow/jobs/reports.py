@@ -14,7 +14,7 @@ from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.relational import enrich_orders
 from ledgerflow.operators.risk import gold_customer_rows
 from ledgerflow.sources import tables
-from ledgerflow.sources.catalog import replace_table
+from ledgerflow.plans.incremental import merge_customer_dimension
 
 # Latest standardised version per customer id.
 CUSTOMER_DIMENSION_LATEST_SQL = f"""
@@ -146,13 +146,15 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the customer master, delivered in two batches, into a customer
-    dimension table and return the table: one latest standardised row per id."""
+    """Merge the customer master, delivered in two batches (the second one
+    twice), into a bucketed customer dimension table and return it: one
+    latest standardised row per id."""
     customers = tables.customers(spark, data_dir)
     target = f"{fresh_schema(spark, 'dim')}.customer_dim"
     first, second = customers.randomSplit([0.5, 0.5], seed=17)
-    dim = replace_table(dimension.latest_versions(first), target)
-    return replace_table(dimension.merge_versions(dim, second), target)
+    for batch in (first, second, second):
+        dim = merge_customer_dimension(spark, target, batch)
+    return dim
 
 
 def monthly_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:

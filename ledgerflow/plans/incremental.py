@@ -27,6 +27,7 @@ from ledgerflow.operators.cleaning import (
     silver_candidates,
     silver_order,
 )
+from ledgerflow.operators.dimension import DIMENSION_COLUMNS, latest_versions, version_order
 from ledgerflow.operators.ordering import first_per_key
 from ledgerflow.operators.risk import GOLD_COLUMNS, gold_customer_rows
 from ledgerflow.sources.catalog import append_by_name, table_exists
@@ -76,6 +77,17 @@ def overwrite_buckets(spark: SparkSession, name: str, rows: DataFrame) -> None:
         staged.write.mode("overwrite").insertInto(name)
 
 
+def upsert_latest(spark: SparkSession, name: str, incoming: DataFrame, key: str, order: list[Column]) -> None:
+    """Merge ``incoming`` (with ``_bucket``) into the bucketed table ``name``:
+    per ``key`` the first row under ``order`` - stored or incoming - is kept.
+    Only the buckets ``incoming`` touches are read and rewritten; a total
+    ``order`` makes the merge idempotent and independent of batch order."""
+    touched = incoming.select(BUCKET).distinct()
+    current = spark.table(name).join(touched, BUCKET, "left_semi")
+    merged = first_per_key(current.unionByName(incoming.select(*current.columns)), [key], order)
+    overwrite_buckets(spark, name, merged)
+
+
 def merge_order() -> list[Column]:
     """Silver's survivor order over finished silver rows: a filled 'unknown'
     type ranks as the missing type it stands for."""
@@ -139,8 +151,7 @@ class LayerMerger:
                 incoming.select("customer_id").unionByName(replaced.select("customer_id")).distinct().checkpoint(eager=True)
             )
 
-        merged = first_per_key(current.unionByName(incoming), ["transaction_id"], merge_order())
-        overwrite_buckets(spark, self.silver, merged)
+        upsert_latest(spark, self.silver, incoming, "transaction_id", merge_order())
         if self.gold:
             self._refresh_gold(customers)
         _log(spark, self.log, batch_id)
@@ -171,6 +182,17 @@ class LayerMerger:
         return self.spark.table(self.gold).select(*GOLD_COLUMNS)
 
 
+def merge_customer_dimension(spark: SparkSession, table: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Upsert a batch of customer master rows into the bucketed customer
+    dimension ``table`` (created on first use): new ids are inserted, a
+    stored customer is replaced only by a later version, and only the
+    buckets the batch touches are rewritten. Returns the dimension."""
+    incoming = latest_versions(batch).withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
+    create_bucketed(incoming, table)
+    upsert_latest(spark, table, incoming, "id", version_order())
+    return spark.table(table).select(*DIMENSION_COLUMNS)
+
+
 def landing_batches(landed: DataFrame, unit: str = "month") -> list[tuple[str, DataFrame]]:
     """Split landed rows into batches by landing period (``month`` or
     ``quarter``), in landing order. Only the list of period starts reaches
