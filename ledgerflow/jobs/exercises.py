@@ -96,18 +96,22 @@ def active_only(customers: DataFrame) -> DataFrame:
 
 
 def status_is_active(active: DataFrame) -> DataFrame:
+    """Check: no row has a status other than exactly 'active' (null violates)."""
     return quality.no_violations(active, F.col("status") != ACTIVE, "status_is_active")
 
 
 def min_count_bound(counts: DataFrame) -> DataFrame:
+    """Check: every per-status count is above zero and there is at least one group."""
     return quality.min_above(counts, "customer_count", 0, "min_customer_count_above_0")
 
 
 def spend_tier_accepted(enriched: DataFrame) -> DataFrame:
+    """Check: every spend tier is high, medium or low (null violates)."""
     return quality.accepted_values(enriched, "spend_tier", SPEND_TIERS, "accepted:spend_tier")
 
 
 def vat_recomputed(enriched: DataFrame) -> DataFrame:
+    """Check: every VAT-inclusive amount equals total_amount times 1.2 at 2 places."""
     return quality.recomputed(enriched, F.col("amount_inc_vat"), with_vat("total_amount"), "vat_recomputed")
 
 
@@ -222,18 +226,21 @@ def table_ctas_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_inner_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers paired with each of their orders; unmatched rows on either side are left out."""
     return relational.join_customers_orders(
         tables.customers(spark, data_dir), tables.customer_orders(spark, data_dir), "inner"
     )
 
 
 def join_right_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its matching customers, or once with a null name when none matches."""
     return relational.join_customers_orders(
         tables.customers(spark, data_dir), tables.customer_orders(spark, data_dir), "right"
     )
 
 
 def join_full_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched pairs plus every unmatched customer and every unmatched order."""
     return relational.join_customers_orders(
         tables.customers(spark, data_dir), tables.customer_orders(spark, data_dir), "full"
     )
@@ -247,14 +254,17 @@ def join_left_using_customer_id(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def orders_per_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, valued count, total and half-up average amount per customer (null a group)."""
     return relational.orders_per_customer(tables.customer_orders(spark, data_dir))
 
 
 def min_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest order value over all orders and the number of orders without one."""
     return relational.min_amount(tables.customer_orders(spark, data_dir))
 
 
 def distinct_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer status values exactly as stored, null included."""
     return relational.distinct_values(tables.customers(spark, data_dir), "status")
 
 

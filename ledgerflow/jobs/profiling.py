@@ -80,22 +80,27 @@ PROFILE_DESCRIBE_SILVER_SQL = sqlparts.with_silver(
 
 
 def profile_duplicates_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duplicate rows and repeated transaction ids (read as whole numbers) as landed."""
     return profiling.profile_duplicates(tables.txn_raw(spark, data_dir))
 
 
 def profile_nulls_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and blank values per landed column."""
     return profiling.profile_nulls(tables.txn_raw(spark, data_dir))
 
 
 def profile_types_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored against intended type per landed column, with values that would not convert."""
     return profiling.profile_types(tables.txn_raw(spark, data_dir))
 
 
 def profile_strings_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padding, blanks and case variants in the landed categorical columns."""
     return profiling.profile_strings(tables.txn_raw(spark, data_dir))
 
 
 def profile_numeric_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and invalid-value counts of the landed amounts."""
     return profiling.profile_numeric(tables.txn_raw(spark, data_dir))
 
 
@@ -109,6 +114,7 @@ def profile_describe_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values (within 5%) and exact nulls per landed column."""
     return profiling.profile_cardinality(tables.txn_raw(spark, data_dir))
 
 

@@ -158,34 +158,42 @@ def customer_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, value and failures per customer and calendar month."""
     return reports.monthly_customer_spend(_silver(spark, data_dir))
 
 
 def daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and value per transaction date and type."""
     return reports.daily_type_totals(_silver(spark, data_dir))
 
 
 def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, value and customers per merchant, name variants merged."""
     return reports.merchant_totals(_silver(spark, data_dir))
 
 
 def failure_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of failed transactions per channel and currency."""
     return reports.failure_rate_by_channel(_silver(spark, data_dir))
 
 
 def customer_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last transaction date, active days and undated rows per customer."""
     return reports.customer_activity_span(_silver(spark, data_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the largest total transaction value, ranked."""
     return reports.top_customers(_gold(spark, data_dir))
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions naming a customer number absent from the customer table."""
     return reports.orphan_rows(_silver(spark, data_dir), tables.customers(spark, data_dir))
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per known customer: latest profile, order totals and transaction risk."""
     return reports.customer_360(
         dimension.latest_versions(tables.customers(spark, data_dir)),
         tables.customer_orders(spark, data_dir),
@@ -194,10 +202,12 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold customers per standardised status and risk label."""
     return reports.risk_by_status(_gold(spark, data_dir), dimension.latest_versions(tables.customers(spark, data_dir)))
 
 
 def tier_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and value per standardised customer status and spend tier."""
     return reports.tier_by_status(
         enrich_orders(tables.customer_orders(spark, data_dir)),
         dimension.latest_versions(tables.customers(spark, data_dir)),
@@ -205,4 +215,5 @@ def tier_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landing late, and how late, per landed file."""
     return reports.late_arrival_by_file(tables.txn_raw(spark, data_dir))

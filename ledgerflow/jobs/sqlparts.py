@@ -21,14 +21,17 @@ def collapse(c: str) -> str:
 
 
 def whole_number(c: str) -> str:
+    """Digits with an optional sign, after trimming, as BIGINT; else NULL."""
     return f"CASE WHEN regexp_full_match({strip(c)}, '[+-]?[0-9]+') THEN TRY_CAST({strip(c)} AS BIGINT) END"
 
 
 def iso_date(c: str) -> str:
+    """A YYYY-MM-DD date, after trimming; else NULL."""
     return f"CASE WHEN regexp_full_match({strip(c)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({strip(c)} AS DATE) END"
 
 
 def amount(c: str) -> str:
+    """Plain digits with an optional sign and point, after trimming, as DECIMAL(18,2); else NULL."""
     return (
         f"CASE WHEN regexp_full_match({strip(c)}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
         f"THEN TRY_CAST({strip(c)} AS DECIMAL(18,2)) END"

@@ -24,4 +24,5 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def asc_nulls_last(cols: Sequence[str]) -> list[Column]:
+    """Ascending sort columns with nulls last."""
     return [F.col(c).asc_nulls_last() for c in cols]

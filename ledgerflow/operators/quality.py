@@ -40,6 +40,7 @@ def literal_report(spark: SparkSession, rows: Iterable[tuple[str, int, bool]]) -
 
 
 def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
+    """One report from several, row for row."""
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -61,6 +61,7 @@ def share_at_least(part: str, whole: str, percent: int) -> Column:
 # many transactions without an amount make a customer High, a moderate share
 # of failures Medium; everyone else is Low.
 def default_risk_rules() -> list[tuple[Column, str]]:
+    """The default ordered (condition, label) rules."""
     missing = (F.col("transaction_count") - F.col("valued_count")) * 100 >= F.col("transaction_count") * 10
     return [
         (share_at_least("failed_count", "transaction_count", 25) | missing, "High"),

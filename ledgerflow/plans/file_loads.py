@@ -22,10 +22,12 @@ FILE_KEY = "source_file"
 
 
 def load_log_name(bronze: str) -> str:
+    """The table recording which files a bronze table has loaded."""
     return f"{bronze}_load_log"
 
 
 def loaded_files(spark: SparkSession, bronze: str) -> DataFrame:
+    """Names of the files already loaded into ``bronze``."""
     log = load_log_name(bronze)
     if not table_exists(spark, log):
         return spark.createDataFrame([], f"{FILE_KEY} string")

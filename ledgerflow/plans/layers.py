@@ -35,6 +35,7 @@ def checked_prefix(prefix: str | None) -> str:
 
 
 def layer_table(prefix: str, stage: str) -> str:
+    """``<prefix>_<stage>.transactions`` for a checked prefix."""
     return f"{checked_prefix(prefix)}_{stage}.{TABLE}"
 
 

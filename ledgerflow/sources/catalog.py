@@ -34,6 +34,7 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows ``name``."""
     return spark.catalog.tableExists(name)
 
 

@@ -10,6 +10,7 @@ INPUT_TABLES = ("txn_raw", "customers", "customer_orders", "txn_types")
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input table's Parquet data lies under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,16 +28,20 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions as landed: every field text, plus the landing file and time."""
     return read_input(spark, data_dir, "txn_raw")
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer master as exported, with repeated and versioned rows."""
     return read_input(spark, data_dir, "customers")
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed by customers."""
     return read_input(spark, data_dir, "customer_orders")
 
 
 def txn_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue of canonical transaction types."""
     return read_input(spark, data_dir, "txn_types")
