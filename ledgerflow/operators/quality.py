@@ -162,7 +162,7 @@ def tables_equal(a: DataFrame, b: DataFrame, check: str = "tables_equal") -> Dat
 def unmatched_keys(df: DataFrame, key: str, ref: DataFrame, ref_key: str, check: str) -> DataFrame:
     """Rows of ``df`` with a non-null ``key`` that equals no ``ref_key``.
 
-    The reference keys are deduplicated first (a partial aggregate), and the
+    The keys of ``ref`` are deduplicated first (a partial aggregate), and the
     anti join lets adaptive execution split a hot key on the ``df`` side.
     """
     keys = ref.select(F.col(ref_key).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
