@@ -1,6 +1,8 @@
 """Streaming daily totals per transaction type, with late data set aside.
 
-A row counts towards its (date, type) total only if it lands before
+Each micro-batch is first summed per (date, type) within every partition
+(stateless, vectorised), so a hot group never reaches the stateful step
+whole. A row counts towards its (date, type) total only if it lands before
 midnight at the start of its date plus ``LATE_AFTER_DAYS`` days; later rows
 are counted in a side output instead. The landing time drives a watermark,
 and each (date, type) group keeps its running totals in state until the
@@ -31,6 +33,10 @@ OUTPUT_SCHEMA = (
     "transaction_date date, transaction_type string, kind string, version long, "
     "txn_count long, valued_count long, total_amount decimal(28,2), late_count long"
 )
+PARTIAL_SCHEMA = (
+    "transaction_date date, transaction_type string, txn_count long, valued_count long, "
+    "total_amount decimal(28,2), late_count long, deadline_ms long, landed_ts timestamp"
+)
 STATE_SCHEMA = "txn_count long, valued_count long, total_amount string, version long"
 
 
@@ -49,8 +55,54 @@ def _emit(key: tuple, kind: str, version: int, n: int, valued: int, total: Decim
     )
 
 
+def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stateless pre-aggregation within one partition of a micro-batch: one
+    partial row per (date, type), so a hot group reaches the stateful step as
+    a few partial sums rather than all of its rows."""
+    parts = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        on_time = ~pdf["is_late"]
+        valued = on_time & pdf["amount"].notna()
+        frame = pd.DataFrame(
+            {
+                "transaction_date": pdf["transaction_date"],
+                "transaction_type": pdf["transaction_type"],
+                "txn_count": on_time.astype("int64"),
+                "valued_count": valued.astype("int64"),
+                "total_amount": pdf["amount"].where(valued, None),
+                "late_count": pdf["is_late"].astype("int64"),
+                "deadline_ms": pdf["deadline_ms"],
+                "landed_ts": pdf["landed_ts"],
+            }
+        )
+        parts.append(_combine(frame))
+        if len(parts) > 8:
+            parts = [_combine(pd.concat(parts, ignore_index=True))]
+    if parts:
+        yield _combine(pd.concat(parts, ignore_index=True))
+
+
+def _sum_decimals(values: pd.Series):
+    present = [v for v in values if v is not None and v == v]
+    return sum(present, Decimal(0)) if present else None
+
+
+def _combine(frame: pd.DataFrame) -> pd.DataFrame:
+    grouped = frame.groupby(["transaction_date", "transaction_type"], sort=False, dropna=False)
+    return grouped.agg(
+        txn_count=("txn_count", "sum"),
+        valued_count=("valued_count", "sum"),
+        total_amount=("total_amount", _sum_decimals),
+        late_count=("late_count", "sum"),
+        deadline_ms=("deadline_ms", "first"),
+        landed_ts=("landed_ts", "max"),
+    ).reset_index()
+
+
 def _daily_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One (date, type) group: fold on-time rows into the running totals,
+    """One (date, type) group: fold partial sums into the running totals,
     report late rows, close the group once the landing clock passes its
     deadline."""
     if state.hasTimedOut:
@@ -64,13 +116,12 @@ def _daily_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     on_time_rows = 0
     deadline = None
     for pdf in batches:
-        late += int(pdf["is_late"].sum())
-        on_time = pdf.loc[~pdf["is_late"], "amount"]
-        on_time_rows += len(on_time)
-        amounts = on_time.dropna()
-        valued += len(amounts)
-        if len(amounts):
-            total = (total or Decimal(0)) + sum(amounts, Decimal(0))
+        late += int(pdf["late_count"].sum())
+        on_time_rows += int(pdf["txn_count"].sum())
+        valued += int(pdf["valued_count"].sum())
+        part = _sum_decimals(pdf["total_amount"])
+        if part is not None:
+            total = (total or Decimal(0)) + part
         deadline = int(pdf["deadline_ms"].iloc[0])
     n += on_time_rows
     if late:
@@ -99,9 +150,9 @@ def daily_totals_updates(silver_stream: DataFrame, late_after_days: int = LATE_A
         .withColumn("is_late", F.col("landed_at") >= deadline.cast(silver_stream.schema["landed_at"].dataType))
         .withColumn("deadline_ms", F.unix_millis(deadline.cast("timestamp")))
         .select("transaction_date", "transaction_type", "amount", "landed_ts", "is_late", "deadline_ms")
-        .withWatermark("landed_ts", LANDING_DISORDER)
     )
-    return rows.groupBy("transaction_date", "transaction_type").applyInPandasWithState(
+    partial = rows.mapInPandas(_partials, PARTIAL_SCHEMA).withWatermark("landed_ts", LANDING_DISORDER)
+    return partial.groupBy("transaction_date", "transaction_type").applyInPandasWithState(
         _daily_group,
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,

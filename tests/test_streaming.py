@@ -86,20 +86,24 @@ def test_dedup_emits_first_arrival_once(spark, place):
 def test_daily_totals_close_windows_and_set_late_rows_aside(spark, place):
     landing, checkpoints, schema = place
     first, updates = f"{schema}.first", f"{schema}.updates"
-    _land(landing, "f1.parquet", [
-        landed("1", "1", date="2025-03-01", amount="1.00", landed_at=_day(2)),
-        landed("2", "1", date="2025-03-01", amount="n/a", landed_at=_day(3)),
-    ])
-    _land(landing, "f2.parquet", [
-        landed("3", "1", date="2025-03-01", amount="4.00", landed_at=_day(4)),
-        landed("4", "1", date="2025-03-02", amount="2.00", landed_at=_day(4)),
-    ])
-    _land(landing, "f3.parquet", [landed("5", "1", date="2025-03-09", amount="1.00", landed_at=_day(10))])
-    ingest.drain(ingest.start_to_table(dedup.first_arrivals(_stream(spark, landing)), first, checkpoints + "/a"))
-    stream = spark.readStream.option("maxFilesPerTrigger", 1).table(first)
-    ingest.drain(ingest.start_to_table(daily_totals.daily_totals_updates(stream), updates, checkpoints + "/b"))
-    ingest.drain(ingest.start_to_table(
-        daily_totals.daily_totals_updates(spark.readStream.table(first)), updates, checkpoints + "/b"))
+    files = [
+        [
+            landed("1", "1", date="2025-03-01", amount="1.00", landed_at=_day(2)),
+            landed("2", "1", date="2025-03-01", amount="n/a", landed_at=_day(3)),
+        ],
+        [
+            landed("3", "1", date="2025-03-01", amount="4.00", landed_at=_day(4)),
+            landed("4", "1", date="2025-03-02", amount="2.00", landed_at=_day(4)),
+        ],
+        [landed("5", "1", date="2025-03-09", amount="1.00", landed_at=_day(10))],
+    ]
+    # Files land one at a time; after each, both streams restart from their
+    # checkpoints and process what is new, in landing order.
+    for i, rows in enumerate(files):
+        _land(landing, f"f{i}.parquet", rows)
+        ingest.drain(ingest.start_to_table(dedup.first_arrivals(_stream(spark, landing)), first, checkpoints + "/a"))
+        totals_stream = daily_totals.daily_totals_updates(spark.readStream.table(first))
+        ingest.drain(ingest.start_to_table(totals_stream, updates, checkpoints + "/b"))
     rows = spark.table(updates)
     totals = {str(r["transaction_date"]): (r["txn_count"], r["valued_count"], r["total_amount"])
               for r in daily_totals.current_totals(rows).collect()}
