@@ -35,9 +35,9 @@ OUTPUT_SCHEMA = (
 )
 PARTIAL_SCHEMA = (
     "transaction_date date, transaction_type string, txn_count long, valued_count long, "
-    "total_amount decimal(28,2), late_count long, deadline_ms long, landed_ts timestamp"
+    "total_cents long, late_count long, deadline_ms long, landed_ts timestamp"
 )
-STATE_SCHEMA = "txn_count long, valued_count long, total_amount string, version long"
+STATE_SCHEMA = "txn_count long, valued_count long, total_cents long, version long"
 
 
 def _emit(key: tuple, kind: str, version: int, n: int, valued: int, total: Decimal | None, late: int) -> pd.DataFrame:
@@ -58,20 +58,21 @@ def _emit(key: tuple, kind: str, version: int, n: int, valued: int, total: Decim
 def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stateless pre-aggregation within one partition of a micro-batch: one
     partial row per (date, type), so a hot group reaches the stateful step as
-    a few partial sums rather than all of its rows."""
+    a few partial sums rather than all of its rows. Amounts arrive as whole
+    cents, so every sum is a vectorised integer sum."""
     parts = []
     for pdf in batches:
         if pdf.empty:
             continue
         on_time = ~pdf["is_late"]
-        valued = on_time & pdf["amount"].notna()
+        valued = on_time & pdf["amount_cents"].notna()
         frame = pd.DataFrame(
             {
                 "transaction_date": pdf["transaction_date"],
                 "transaction_type": pdf["transaction_type"],
                 "txn_count": on_time.astype("int64"),
                 "valued_count": valued.astype("int64"),
-                "total_amount": pdf["amount"].where(valued, None),
+                "total_cents": pdf["amount_cents"].where(valued, 0).fillna(0).astype("int64"),
                 "late_count": pdf["is_late"].astype("int64"),
                 "deadline_ms": pdf["deadline_ms"],
                 "landed_ts": pdf["landed_ts"],
@@ -84,34 +85,32 @@ def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _combine(pd.concat(parts, ignore_index=True))
 
 
-def _sum_decimals(values: pd.Series):
-    present = [v for v in values if v is not None and v == v]
-    return sum(present, Decimal(0)) if present else None
-
-
 def _combine(frame: pd.DataFrame) -> pd.DataFrame:
     grouped = frame.groupby(["transaction_date", "transaction_type"], sort=False, dropna=False)
     return grouped.agg(
         txn_count=("txn_count", "sum"),
         valued_count=("valued_count", "sum"),
-        total_amount=("total_amount", _sum_decimals),
+        total_cents=("total_cents", "sum"),
         late_count=("late_count", "sum"),
         deadline_ms=("deadline_ms", "first"),
         landed_ts=("landed_ts", "max"),
     ).reset_index()
 
 
+def _pounds(cents: int, valued: int) -> Decimal | None:
+    return Decimal(cents).scaleb(-2) if valued else None
+
+
 def _daily_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One (date, type) group: fold partial sums into the running totals,
     report late rows, close the group once the landing clock passes its
     deadline."""
     if state.hasTimedOut:
-        n, valued, total, version = state.get
+        n, valued, cents, version = state.get
         state.remove()
-        yield _emit(key, "closed", version + 1, n, valued, Decimal(total) if total else None, 0)
+        yield _emit(key, "closed", version + 1, n, valued, _pounds(cents, valued), 0)
         return
-    n, valued, total, version = state.get if state.exists else (0, 0, None, 0)
-    total = Decimal(total) if total else None
+    n, valued, cents, version = state.get if state.exists else (0, 0, 0, 0)
     late = 0
     on_time_rows = 0
     deadline = None
@@ -119,9 +118,7 @@ def _daily_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         late += int(pdf["late_count"].sum())
         on_time_rows += int(pdf["txn_count"].sum())
         valued += int(pdf["valued_count"].sum())
-        part = _sum_decimals(pdf["total_amount"])
-        if part is not None:
-            total = (total or Decimal(0)) + part
+        cents += int(pdf["total_cents"].sum())
         deadline = int(pdf["deadline_ms"].iloc[0])
     n += on_time_rows
     if late:
@@ -129,16 +126,15 @@ def _daily_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if not (on_time_rows or state.exists):
         return
     version += 1
-    stored_total = None if total is None else str(total)
     if deadline <= state.getCurrentWatermarkMs():
         if state.exists:
             state.remove()
-        yield _emit(key, "closed", version, n, valued, total, 0)
+        yield _emit(key, "closed", version, n, valued, _pounds(cents, valued), 0)
         return
-    state.update((n, valued, stored_total, version))
+    state.update((n, valued, cents, version))
     state.setTimeoutTimestamp(deadline)
     if on_time_rows:
-        yield _emit(key, "open", version, n, valued, total, 0)
+        yield _emit(key, "open", version, n, valued, _pounds(cents, valued), 0)
 
 
 def daily_totals_updates(silver_stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -149,7 +145,8 @@ def daily_totals_updates(silver_stream: DataFrame, late_after_days: int = LATE_A
         .withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
         .withColumn("is_late", F.col("landed_at") >= deadline.cast(silver_stream.schema["landed_at"].dataType))
         .withColumn("deadline_ms", F.unix_millis(deadline.cast("timestamp")))
-        .select("transaction_date", "transaction_type", "amount", "landed_ts", "is_late", "deadline_ms")
+        .withColumn("amount_cents", (F.col("amount") * 100).cast("long"))
+        .select("transaction_date", "transaction_type", "amount_cents", "landed_ts", "is_late", "deadline_ms")
     )
     partial = rows.mapInPandas(_partials, PARTIAL_SCHEMA).withWatermark("landed_ts", LANDING_DISORDER)
     return partial.groupBy("transaction_date", "transaction_type").applyInPandasWithState(
