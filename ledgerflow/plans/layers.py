@@ -111,13 +111,29 @@ LOG_TABLE = "stage_log"
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """An order-independent digest of a DataFrame's rows (count and sum of row
-    hashes), computed by one aggregate."""
+    """A digest identifying a run's input without reading its rows.
+
+    For file-backed input it combines the plan's semantic hash with a digest
+    of every input file's path, size and modification time, computed on the
+    executors from the ``binaryFile`` source (which reads no file contents
+    when only those columns are used), so the cost grows with the number of
+    files, not with the data. Input with no files (rows
+    built in memory) is digested by its content: a count and a sum of row
+    hashes.
+    """
+    files = df.inputFiles()
+    if files:
+        listing = df.sparkSession.read.format("binaryFile").load(files)
+        row = listing.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+        ).first()
+        return f"{df.semanticHash()}:files:{row['n']}:{row['h']}"
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"{row['n']}:{row['h']}"
+    return f"rows:{row['n']}:{row['h']}"
 
 
 def _log_name(prefix: str) -> str:
