@@ -135,23 +135,36 @@ class LayerMerger:
         return _logged(self.spark, self.log)
 
     def merge(self, batch_id: str, landed: DataFrame) -> None:
-        """Merge one landed batch: insert new transaction ids, replace a stored
-        row only by a better one, then refresh touched customers in gold."""
+        """Merge one landed batch: ids not stored yet are appended; stored ids
+        are replaced only by a better row, rewriting just the buckets that
+        hold them; then touched customers are refreshed in gold."""
         spark = self.spark
         incoming = finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], silver_order()))
         incoming = incoming.withColumn(BUCKET, bucket_of("transaction_id", self.buckets)).checkpoint(eager=True)
-        touched = incoming.select(BUCKET).distinct()
-        current = spark.table(self.silver).join(touched, BUCKET, "left_semi")
+        keys = ["transaction_id", BUCKET]
+        # Only the id and bucket columns of the touched buckets are read here.
+        stored = (
+            spark.table(self.silver)
+            .select(*keys)
+            .join(incoming.select(*keys), keys, "left_semi")
+            .checkpoint(eager=True)
+        )
+        updates = incoming.join(stored, keys, "left_semi")
+        inserts = incoming.join(stored, keys, "left_anti")
 
         if self.gold:
             # Customers whose gold row may change: those of incoming rows and
             # those of the stored versions the incoming rows may replace.
-            replaced = current.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+            replaced = spark.table(self.silver).join(stored, keys, "left_semi")
             customers = (
                 incoming.select("customer_id").unionByName(replaced.select("customer_id")).distinct().checkpoint(eager=True)
             )
 
-        upsert_latest(spark, self.silver, incoming, "transaction_id", merge_order())
+        # Rewrite first, then append: a batch merged again after a stop finds
+        # its appended ids stored and leaves them as they are.
+        if not stored.isEmpty():
+            upsert_latest(spark, self.silver, updates, "transaction_id", merge_order())
+        inserts.select(*spark.table(self.silver).columns).write.mode("append").insertInto(self.silver)
         if self.gold:
             self._refresh_gold(customers)
         _log(spark, self.log, batch_id)
