@@ -136,6 +136,36 @@ def transaction_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent transactions: first valid arrival against the silver survivor."""
     return reports.transaction_resends(tables.txn_raw(spark, data_dir))
 
+REFERENCE_REUSE_SQL = f"""
+SELECT reference, count(DISTINCT transaction_id) AS transaction_count, count(DISTINCT customer_id) AS customer_count,
+       count(*) AS row_count, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM (SELECT NULLIF(upper({sqlparts.strip('reference')}), '') AS reference,
+             {sqlparts.whole_number('transaction_id')} AS transaction_id,
+             {sqlparts.whole_number('customer_id')} AS customer_id, landed_at
+      FROM txn_raw)
+WHERE reference IS NOT NULL AND transaction_id IS NOT NULL
+GROUP BY reference HAVING count(DISTINCT transaction_id) > 1"""
+
+MERCHANT_CATEGORY_TOTALS_SQL = sqlparts.with_silver(
+    f"""
+SELECT category, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       count(DISTINCT merchant_key) AS merchant_count, count(DISTINCT customer_id) AS customer_count
+FROM (SELECT *, string_split(merchant_key, ' ')[-1] AS category
+      FROM (SELECT *, NULLIF(lower({sqlparts.collapse('merchant')}), '') AS merchant_key FROM silver)
+      WHERE merchant_key IS NOT NULL)
+GROUP BY category"""
+)
+
+
+def reference_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment references shared by more than one transaction id."""
+    return reports.reference_reuse(tables.txn_raw(spark, data_dir))
+
+
+def merchant_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, value, merchants and customers per merchant category."""
+    return reports.merchant_category_totals(_silver(spark, data_dir))
+
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(tables.txn_raw(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.parse import parse_iso_date
+from ledgerflow.functions.parse import parse_iso_date, parse_whole_number
 from ledgerflow.functions.text import tidy
 from ledgerflow.operators.cleaning import is_valid_row, silver_order, silver_values
 from ledgerflow.operators.ordering import first_per_key
@@ -237,3 +237,45 @@ def transaction_resends(landed: DataFrame) -> DataFrame:
         (~F.col("first_transaction_date").eqNullSafe(F.col("final_transaction_date"))).alias("date_changed"),
         (F.col("first_customer_id") != F.col("final_customer_id")).alias("customer_changed"),
     )
+
+
+def reference_reuse(landed: DataFrame) -> DataFrame:
+    """Payment references shared by more than one transaction id, a fraud
+    and data-quality signal. References are trimmed and upper-cased; only
+    rows with a readable transaction id count. Distinct counts shuffle on
+    (reference, id) first, so a much-reused reference is spread out."""
+    rows = landed.select(
+        tidy("reference", "upper", collapse=False).alias("reference"),
+        parse_whole_number("transaction_id").alias("transaction_id"),
+        parse_whole_number("customer_id").alias("customer_id"),
+        "landed_at",
+    ).filter(F.col("reference").isNotNull() & F.col("transaction_id").isNotNull())
+    return (
+        rows.groupBy("reference")
+        .agg(
+            F.count_distinct("transaction_id").alias("transaction_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .filter(F.col("transaction_count") > 1)
+    )
+
+
+def merchant_category_totals(silver: DataFrame) -> DataFrame:
+    """Totals per merchant category: the last word of the tidied, lower-cased
+    merchant name (such as 'pharmacy' or 'garage')."""
+    key = tidy("merchant", "lower", collapse=True)
+    return (
+        silver.withColumn("merchant_key", key)
+        .filter(F.col("merchant_key").isNotNull())
+        .withColumn("category", F.element_at(F.split("merchant_key", " "), -1))
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            F.sum("amount").alias("total_amount"),
+            F.count_distinct("merchant_key").alias("merchant_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+        )
+    )
