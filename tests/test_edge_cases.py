@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_amount, parse_iso_date, parse_whole_number, spend_tier, with_vat
 from ledgerflow.operators import cleaning, quality, relational, reports
+from ledgerflow.operators.cleaning import LANDED_COLUMNS
 from ledgerflow.operators.dimension import latest_versions, merge_versions
 from ledgerflow.operators.risk import gold_customer_rows, risk_summary
 from ledgerflow.plans import layers
 from ledgerflow.session import run_token
 from ledgerflow.sources.catalog import append_by_name, create_table_as, ensure_schema, replace_table
+from ledgerflow.sources.csv import read_landed_csv
 from tests.rows import CUSTOMER_SCHEMA, LANDED_SCHEMA, ORDER_SCHEMA, T0, customer, landed, order
 
 
@@ -252,3 +254,24 @@ def test_late_arrival_counts(spark):
     ]
     out = reports.late_arrival_by_file(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()[0]
     assert (out["row_count"], out["dated_rows"], out["late_rows"], out["max_delay_days"]) == (3, 2, 1, 3)
+
+
+def test_header_only_csv_fails_the_bronze_check(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "empty.csv").write_text(",".join(LANDED_COLUMNS) + "\n")
+    # A made-up landed file whose merchant holds a quoted comma and quote.
+    (folder / "one.csv").write_text(
+        ",".join(LANDED_COLUMNS) + "\n"
+        + '007, 12 ,2025-03-01, 12.50,12:00:00,\tpurchase,"Shop, ""Best""",TRX1,online,GBP,'
+        + "transactions_20250302.csv,2025-03-02T02:00:00\n"
+    )
+    rows = read_landed_csv(spark, str(folder / "one.csv")).collect()
+    assert (rows[0]["transaction_id"], rows[0]["customer_id"], rows[0]["amount"]) == ("007", " 12 ", " 12.50")
+    assert rows[0]["merchant"] == 'Shop, "Best"' and rows[0]["transaction_type"] == "\tpurchase"
+    empty = read_landed_csv(spark, str(folder / "empty.csv"))
+    prefix = f"p_{run_token()}"
+    for stage in layers.STAGES:
+        ensure_schema(spark, f"{prefix}_{stage}")
+    with pytest.raises(quality.CheckFailed, match="not_empty:bronze"):
+        layers.build_bronze(empty, prefix)
