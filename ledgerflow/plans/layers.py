@@ -117,9 +117,8 @@ def input_fingerprint(df: DataFrame) -> str:
     of every input file's path, size and modification time, computed on the
     executors from the ``binaryFile`` source (which reads no file contents
     when only those columns are used), so the cost grows with the number of
-    files, not with the data. Input with no files (rows
-    built in memory) is digested by its content: a count and a sum of row
-    hashes.
+    files, not with the data. Input with no files (rows built in memory) is
+    digested by its content: a count and a sum of row hashes.
     """
     files = df.inputFiles()
     if files:
