@@ -166,6 +166,30 @@ def merchant_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, value, merchants and customers per merchant category."""
     return reports.merchant_category_totals(_silver(spark, data_dir))
 
+RISK_LABEL_BY_MONTH_SQL = sqlparts.with_silver(
+    """
+, monthly AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS n,
+         count(amount) AS v, count(*) FILTER (WHERE transaction_type = 'error') AS f, sum(amount) AS a
+  FROM silver WHERE transaction_date IS NOT NULL GROUP BY ALL),
+running AS (
+  SELECT customer_id, month,
+         CAST(sum(n) OVER w AS BIGINT) AS transaction_count, CAST(sum(v) OVER w AS BIGINT) AS valued_count,
+         CAST(sum(f) OVER w AS BIGINT) AS failed_count, CAST(sum(a) OVER w AS DECIMAL(38,2)) AS total_amount
+  FROM monthly
+  WINDOW w AS (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, CASE WHEN 100 * failed_count >= 25 * transaction_count
+                 OR 100 * (transaction_count - valued_count) >= 10 * transaction_count THEN 'High'
+               WHEN 100 * failed_count >= 18 * transaction_count THEN 'Medium'
+               ELSE 'Low' END AS risk_profile
+FROM running"""
+)
+
+
+def risk_label_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cumulative risk label at the end of every active month."""
+    return reports.risk_label_by_month(_silver(spark, data_dir))
+
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(tables.txn_raw(spark, data_dir))

@@ -15,7 +15,7 @@ from ledgerflow.functions.parse import parse_iso_date, parse_whole_number
 from ledgerflow.functions.text import tidy
 from ledgerflow.operators.cleaning import is_valid_row, silver_order, silver_values
 from ledgerflow.operators.ordering import first_per_key
-from ledgerflow.operators.risk import FAILED_TYPE
+from ledgerflow.operators.risk import FAILED_TYPE, with_risk_profile
 
 # A landed row is late when it lands this many days (or more) after
 # midnight at the start of its transaction date.
@@ -279,3 +279,37 @@ def merchant_category_totals(silver: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("customer_count"),
         )
     )
+
+
+def risk_label_by_month(silver: DataFrame) -> DataFrame:
+    """Each customer's risk label as it stood at the end of every calendar
+    month in which they transacted, from their dated silver rows up to that
+    month.
+
+    Rows are first aggregated per (customer, month), map-side; the running
+    totals then use a window per customer whose rows are that customer's
+    active months, so no window holds more rows than there are months.
+    """
+    monthly = (
+        silver.filter(F.col("transaction_date").isNotNull())
+        .withColumn("month", F.trunc("transaction_date", "month"))
+        .groupBy("customer_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("amount").alias("v"),
+            F.count_if(_failed()).alias("f"),
+            F.sum("amount").alias("a"),
+        )
+    )
+    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = monthly.select(
+        "customer_id",
+        "month",
+        F.sum("n").over(w).alias("transaction_count"),
+        F.sum("v").over(w).alias("valued_count"),
+        F.sum("f").over(w).alias("failed_count"),
+        F.sum("a").over(w).alias("total_amount"),
+    )
+    return with_risk_profile(running).select(
+        "customer_id", "month", "transaction_count", "valued_count", "failed_count", "total_amount", "risk_profile"
+    )
