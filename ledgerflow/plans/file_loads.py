@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.incremental import session_conf
 from ledgerflow.plans.layers import with_audit
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
 FILE_KEY = "source_file"
@@ -38,6 +39,7 @@ def load_new_files(landed: DataFrame, bronze: str, ingested_at: dt.datetime | No
     """Append every landed file not yet loaded into partitioned bronze and
     return how many files were loaded (0 when nothing new landed)."""
     spark = landed.sparkSession
+    ensure_checkpoint_dir(spark)
     pending = (
         landed.select(FILE_KEY).distinct().join(loaded_files(spark, bronze), FILE_KEY, "left_anti").checkpoint(eager=True)
     )

@@ -30,6 +30,7 @@ from ledgerflow.operators.cleaning import (
 from ledgerflow.operators.dimension import DIMENSION_COLUMNS, latest_versions, version_order
 from ledgerflow.operators.ordering import first_per_key
 from ledgerflow.operators.risk import GOLD_COLUMNS, gold_customer_rows
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
 BUCKET = "_bucket"
@@ -122,6 +123,7 @@ class LayerMerger:
         self.gold = gold
         self.buckets = buckets
         self.log = f"{silver}_merge_log"
+        ensure_checkpoint_dir(spark)
 
     def create(self, template_landed: DataFrame) -> None:
         """Create the empty tables (idempotent)."""
@@ -142,23 +144,19 @@ class LayerMerger:
         incoming = finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], silver_order()))
         incoming = incoming.withColumn(BUCKET, bucket_of("transaction_id", self.buckets)).checkpoint(eager=True)
         keys = ["transaction_id", BUCKET]
-        # Only the id and bucket columns of the touched buckets are read here.
+        # Stored versions of the incoming ids: only the id, bucket and
+        # customer columns of the touched buckets are read.
         stored = (
             spark.table(self.silver)
-            .select(*keys)
+            .select(*keys, "customer_id")
             .join(incoming.select(*keys), keys, "left_semi")
             .checkpoint(eager=True)
         )
-        updates = incoming.join(stored, keys, "left_semi")
-        inserts = incoming.join(stored, keys, "left_anti")
-
-        if self.gold:
-            # Customers whose gold row may change: those of incoming rows and
-            # those of the stored versions the incoming rows may replace.
-            replaced = spark.table(self.silver).join(stored, keys, "left_semi")
-            customers = (
-                incoming.select("customer_id").unionByName(replaced.select("customer_id")).distinct().checkpoint(eager=True)
-            )
+        updates = incoming.join(stored.select(*keys), keys, "left_semi")
+        inserts = incoming.join(stored.select(*keys), keys, "left_anti")
+        # Customers whose gold row may change: those of the incoming rows and
+        # those of the stored versions the incoming rows may replace.
+        customers = incoming.select("customer_id").unionByName(stored.select("customer_id")).distinct()
 
         # Rewrite first, then append: a batch merged again after a stop finds
         # its appended ids stored and leaves them as they are.
@@ -200,6 +198,7 @@ def merge_customer_dimension(spark: SparkSession, table: str, batch: DataFrame,
     dimension ``table`` (created on first use): new ids are inserted, a
     stored customer is replaced only by a later version, and only the
     buckets the batch touches are rewritten. Returns the dimension."""
+    ensure_checkpoint_dir(spark)
     incoming = latest_versions(batch).withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
     create_bucketed(incoming, table)
     upsert_latest(spark, table, incoming, "id", version_order())

@@ -55,3 +55,17 @@ def state_root(spark: SparkSession) -> str:
 def run_token() -> str:
     """A short unique token that names the tables and folders of one run."""
     return uuid.uuid4().hex[:12]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared state folder.
+
+    A context started with ``spark.checkpoint.dir`` already uses it; one
+    whose setting was given to the session later is pointed at it here.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = state_root(spark)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
