@@ -170,7 +170,10 @@ def customer_column_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(
         relational.select_renamed(tables.customers(spark, data_dir)),
         f"{fresh_schema(spark, 'ex')}.customer_cols",
-        check=_checked(lambda t: quality.columns_exact(t, SELECTED_COLUMNS)),
+        check=_checked(
+            lambda t: quality.columns_exact(t, SELECTED_COLUMNS),
+            lambda t: quality.column_count(t, len(SELECTED_COLUMNS)),
+        ),
     )
 
 

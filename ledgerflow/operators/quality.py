@@ -94,6 +94,11 @@ def columns_required(df: DataFrame, required: Sequence[str], check: str = "colum
     return literal_report(df.sparkSession, [(check, missing, missing == 0)])
 
 
+def column_count(df: DataFrame, n: int, check: str = "column_count") -> DataFrame:
+    """The table has exactly ``n`` columns; observed is its column count."""
+    return literal_report(df.sparkSession, [(check, len(df.columns), len(df.columns) == n)])
+
+
 def row_count_vs(out: DataFrame, source: DataFrame, check: str, relation: str) -> DataFrame:
     """Reconcile ``out``'s row count (observed) with ``source``'s:
     ``relation`` is '<', '<=', '>=', '>' or '=='."""

@@ -97,6 +97,8 @@ def test_column_checks(spark):
     assert _report(quality.columns_exact(df, expected)) == {"columns_exact": (4, False)}
     assert _report(quality.columns_required(df, expected)) == {"columns_required": (0, True)}
     assert _report(quality.columns_required(df.drop("id"), expected)) == {"columns_required": (1, False)}
+    assert _report(quality.column_count(df, 4)) == {"column_count": (4, True)}
+    assert _report(quality.column_count(df.drop("id"), 4)) == {"column_count": (3, False)}
 
 
 def test_accepted_values_null_fails(spark):
