@@ -56,8 +56,10 @@ def _checkpoint(spark: SparkSession, schema: str, name: str) -> str:
 
 
 def _run_twice(spark: SparkSession, build, table: str, checkpoint: str) -> None:
+    # One state partition per core of the cluster, fixed at the first start.
+    partitions = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        ingest.drain(ingest.start_to_table(build(), table, checkpoint))
+        ingest.drain(ingest.start_to_table(build(), table, checkpoint, state_partitions=partitions))
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

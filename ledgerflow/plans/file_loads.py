@@ -14,9 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.incremental import session_conf
 from ledgerflow.plans.layers import with_audit
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import ensure_checkpoint_dir, session_conf
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
 FILE_KEY = "source_file"

@@ -14,8 +14,7 @@ With a transactional table format the same merges map onto ``MERGE INTO``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from ledgerflow.operators.cleaning import (
 from ledgerflow.operators.dimension import DIMENSION_COLUMNS, latest_versions, version_order
 from ledgerflow.operators.ordering import first_per_key
 from ledgerflow.operators.risk import GOLD_COLUMNS, gold_customer_rows
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import ensure_checkpoint_dir, session_conf
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
 BUCKET = "_bucket"
@@ -44,21 +43,6 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set a session setting for the duration of a block, then restore it
-    (the insert path reads the overwrite mode from the session only)."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def create_bucketed(template: DataFrame, name: str) -> None:
     """Create an empty table with ``template``'s columns, partitioned by ``_bucket``."""
     if not table_exists(template.sparkSession, name):

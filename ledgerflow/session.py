@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = state_root(spark)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting for the duration of a block, then restore it
+    (for settings Spark reads from the session only, such as the partition
+    overwrite mode of inserts or the state partitions of a new stream)."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

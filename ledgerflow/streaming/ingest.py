@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.layers import LANDED_FILE_NAME
+from ledgerflow.session import session_conf
 
 
 def with_batch_audit(landed: DataFrame, source_file: str = LANDED_FILE_NAME) -> DataFrame:
@@ -21,13 +22,22 @@ def start_to_table(
     checkpoint: str,
     available_now: bool = True,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query appending ``stream`` to a catalog table through the
     exactly-once file sink, keeping progress in ``checkpoint``. With
-    ``available_now`` it processes what has landed and stops."""
+    ``available_now`` it processes what has landed and stops.
+
+    ``state_partitions`` sets how many partitions a new query's state is
+    split into; the number is recorded in the checkpoint on the first start
+    and kept on every restart.
+    """
     writer = stream.writeStream.format("parquet").outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.toTable(table)
+    if state_partitions is None:
+        return writer.toTable(table)
+    with session_conf(stream.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return writer.toTable(table)
 
 
 def drain(query: StreamingQuery) -> None:
