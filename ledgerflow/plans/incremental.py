@@ -28,7 +28,8 @@ from ledgerflow.operators.cleaning import (
 )
 from ledgerflow.operators.dimension import DIMENSION_COLUMNS, latest_versions, version_order
 from ledgerflow.operators.ordering import first_per_key
-from ledgerflow.operators.risk import GOLD_COLUMNS, gold_customer_rows
+from ledgerflow.functions.money import half_up_mean
+from ledgerflow.operators.risk import FAILED_TYPE, GOLD_COLUMNS, gold_customer_rows, with_risk_profile
 from ledgerflow.session import ensure_checkpoint_dir, session_conf
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
@@ -91,9 +92,30 @@ def _log(spark: SparkSession, log: str, batch_id: str) -> None:
     append_by_name(spark.createDataFrame([(batch_id,)], "batch_id string"), log)
 
 
+# Sequence number of the last merge applied to a gold row.
+SEQ = "_merge_seq"
+DELTA_SCHEMA = (
+    "customer_id bigint, d_count bigint, d_valued bigint, d_failed bigint, d_amount decimal(38,2), _merge_seq bigint"
+)
+
+
 class LayerMerger:
     """Merges landed batches into a bucketed silver table and, optionally,
-    refreshes the per-customer gold rows the batch affects."""
+    keeps the per-customer gold rows up to date.
+
+    Gold is maintained by deltas: for every merge, the change each customer's
+    counts and total undergo (the new versions of the merged ids minus the
+    versions they replace) is computed from the batch and the stored
+    versions only, recorded under a merge sequence number before silver is
+    touched, and then added to the gold rows of the customers concerned.
+    Each gold row remembers the last sequence number applied to it, so a
+    merge repeated after a stop reuses its recorded delta and never adds it
+    twice. Deltas are computed against silver as it stands, so a batch
+    stopped partway must be merged again before any other batch (``run``
+    does this, as it takes batches in order); merging another batch first is
+    refused. A customer whose transactions all move away keeps a hidden row
+    with zero counts, which ``gold_rows`` leaves out.
+    """
 
     def __init__(
         self,
@@ -107,15 +129,20 @@ class LayerMerger:
         self.gold = gold
         self.buckets = buckets
         self.log = f"{silver}_merge_log"
+        self.deltas = f"{gold}_deltas" if gold else None
+        self.delta_log = f"{gold}_delta_log" if gold else None
         ensure_checkpoint_dir(spark)
 
     def create(self, template_landed: DataFrame) -> None:
         """Create the empty tables (idempotent)."""
+        spark = self.spark
         empty_silver = finish_silver(silver_candidates(template_landed.limit(0)))
         create_bucketed(empty_silver.withColumn(BUCKET, bucket_of("transaction_id", self.buckets)), self.silver)
         if self.gold:
-            empty_gold = gold_customer_rows(empty_silver)
+            empty_gold = gold_customer_rows(empty_silver).withColumn(SEQ, F.lit(0).cast("bigint"))
             create_bucketed(empty_gold.withColumn(BUCKET, bucket_of("customer_id", self.buckets)), self.gold)
+            if not table_exists(spark, self.deltas):
+                spark.createDataFrame([], DELTA_SCHEMA).write.format("parquet").partitionBy(SEQ).saveAsTable(self.deltas)
 
     def merged_batches(self) -> set[str]:
         return _logged(self.spark, self.log)
@@ -123,45 +150,112 @@ class LayerMerger:
     def merge(self, batch_id: str, landed: DataFrame) -> None:
         """Merge one landed batch: ids not stored yet are appended; stored ids
         are replaced only by a better row, rewriting just the buckets that
-        hold them; then touched customers are refreshed in gold."""
+        hold them; then the batch's delta is added to gold."""
         spark = self.spark
         incoming = finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], silver_order()))
         incoming = incoming.withColumn(BUCKET, bucket_of("transaction_id", self.buckets)).checkpoint(eager=True)
         keys = ["transaction_id", BUCKET]
-        # Stored versions of the incoming ids: only the id, bucket and
-        # customer columns of the touched buckets are read.
-        stored = (
-            spark.table(self.silver)
-            .select(*keys, "customer_id")
-            .join(incoming.select(*keys), keys, "left_semi")
-            .checkpoint(eager=True)
-        )
-        updates = incoming.join(stored.select(*keys), keys, "left_semi")
-        inserts = incoming.join(stored.select(*keys), keys, "left_anti")
-        # Customers whose gold row may change: those of the incoming rows and
-        # those of the stored versions the incoming rows may replace.
-        customers = incoming.select("customer_id").unionByName(stored.select("customer_id")).distinct()
-
+        seq = self._record_delta(batch_id, incoming, keys) if self.gold else None
+        # Stored versions of the incoming ids: only the id and bucket columns
+        # of the touched buckets are read.
+        stored = spark.table(self.silver).select(*keys).join(incoming.select(*keys), keys, "left_semi").checkpoint(eager=True)
+        updates = incoming.join(stored, keys, "left_semi")
+        inserts = incoming.join(stored, keys, "left_anti")
         # Rewrite first, then append: a batch merged again after a stop finds
         # its appended ids stored and leaves them as they are.
         if not stored.isEmpty():
             upsert_latest(spark, self.silver, updates, "transaction_id", merge_order())
         inserts.select(*spark.table(self.silver).columns).write.mode("append").insertInto(self.silver)
         if self.gold:
-            self._refresh_gold(customers)
+            self._apply_delta(seq)
         _log(spark, self.log, batch_id)
 
-    def _refresh_gold(self, customers: DataFrame) -> None:
+    def _recorded_seq(self, batch_id: str) -> int | None:
+        if not table_exists(self.spark, self.delta_log):
+            return None
+        row = self.spark.table(self.delta_log).filter(F.col("batch_id") == batch_id).agg(F.max("seq")).first()
+        return row[0]
+
+    def _unfinished_batches(self) -> set[str]:
+        """Batches whose delta is recorded but whose merge is not logged."""
+        if not table_exists(self.spark, self.delta_log):
+            return set()
+        recorded = {r["batch_id"] for r in self.spark.table(self.delta_log).select("batch_id").distinct().collect()}
+        return recorded - self.merged_batches()
+
+    def _next_seq(self) -> int:
+        if not table_exists(self.spark, self.delta_log):
+            return 1
+        return (self.spark.table(self.delta_log).agg(F.max("seq")).first()[0] or 0) + 1
+
+    def _record_delta(self, batch_id: str, incoming: DataFrame, keys: list[str]) -> int:
+        """Compute and record the batch's per-customer delta, before silver
+        changes; a batch whose delta is already recorded reuses it."""
         spark = self.spark
-        silver_rows = spark.table(self.silver).join(customers, "customer_id", "left_semi").select(*SILVER_COLUMNS)
-        fresh = gold_customer_rows(silver_rows).withColumn(BUCKET, bucket_of("customer_id", self.buckets))
-        touched = customers.select(bucket_of("customer_id", self.buckets).alias(BUCKET)).distinct()
-        kept = (
-            spark.table(self.gold)
-            .join(touched, BUCKET, "left_semi")
-            .join(customers, "customer_id", "left_anti")
+        seq = self._recorded_seq(batch_id)
+        if seq is not None:
+            return seq
+        unfinished = self._unfinished_batches()
+        if unfinished:
+            raise RuntimeError(
+                f"batches {sorted(unfinished)} stopped partway; merge them again before merging {batch_id!r}"
+            )
+        seq = self._next_seq()
+        replaced = spark.table(self.silver).join(incoming.select(*keys), keys, "left_semi")
+        winners = first_per_key(replaced.unionByName(incoming.select(*replaced.columns)), ["transaction_id"], merge_order())
+        sign = F.col("__sign")
+        signed = winners.withColumn("__sign", F.lit(1)).unionByName(replaced.withColumn("__sign", F.lit(-1)))
+        delta = (
+            signed.groupBy("customer_id")
+            .agg(
+                F.sum(sign).alias("d_count"),
+                F.sum(F.when(F.col("amount").isNotNull(), sign).otherwise(0)).alias("d_valued"),
+                F.sum(F.when(F.col("transaction_type") == FAILED_TYPE, sign).otherwise(0)).alias("d_failed"),
+                F.sum(F.coalesce(F.col("amount"), F.lit(0)) * sign).cast("decimal(38,2)").alias("d_amount"),
+            )
+            .filter((F.col("d_count") != 0) | (F.col("d_valued") != 0) | (F.col("d_failed") != 0) | (F.col("d_amount") != 0))
+            .withColumn(SEQ, F.lit(seq).cast("bigint"))
+        )
+        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            delta.select(*spark.table(self.deltas).columns).write.mode("overwrite").insertInto(self.deltas)
+        append_by_name(spark.createDataFrame([(batch_id, seq)], "batch_id string, seq bigint"), self.delta_log)
+        return seq
+
+    def _apply_delta(self, seq: int) -> None:
+        """Add delta ``seq`` to the gold rows it concerns, skipping rows that
+        already carry it, and rewrite only their buckets."""
+        spark = self.spark
+        delta = spark.table(self.deltas).filter(F.col(SEQ) == seq).drop(SEQ)
+        touched = delta.select(bucket_of("customer_id", self.buckets).alias(BUCKET)).distinct()
+        current = spark.table(self.gold).join(touched, BUCKET, "left_semi")
+        joined = current.join(delta, "customer_id", "full")
+        apply = F.col("d_count").isNotNull() & (F.coalesce(F.col(SEQ), F.lit(0)) < seq)
+
+        def added(column: str, change: str):
+            return F.when(apply, F.coalesce(F.col(column), F.lit(0)) + F.col(change)).otherwise(F.col(column))
+
+        amount_sum = F.coalesce(F.col("total_amount"), F.lit(0)) + F.col("d_amount")
+        counts = joined.select(
+            "customer_id",
+            added("transaction_count", "d_count").alias("transaction_count"),
+            added("valued_count", "d_valued").alias("valued_count"),
+            added("failed_count", "d_failed").alias("failed_count"),
+            F.when(apply, amount_sum).otherwise(F.col("total_amount")).alias("__total"),
+            F.when(apply, F.lit(seq)).otherwise(F.col(SEQ)).cast("bigint").alias(SEQ),
+        )
+        rows = (
+            counts.withColumn(
+                "total_amount",
+                F.when(F.col("valued_count") > 0, F.col("__total")).cast("decimal(28,2)"),
+            )
+            .withColumn(
+                "avg_amount",
+                half_up_mean(F.col("total_amount"), F.col("valued_count")).cast("decimal(18,2)"),
+            )
+            .transform(with_risk_profile)
+            .withColumn(BUCKET, bucket_of("customer_id", self.buckets))
         )
-        overwrite_buckets(spark, self.gold, kept.unionByName(fresh.select(*kept.columns)))
+        overwrite_buckets(spark, self.gold, rows)
 
     def run(self, batches: Iterable[tuple[str, DataFrame]]) -> None:
         """Merge batches in order, skipping those already logged as merged."""
@@ -174,7 +268,7 @@ class LayerMerger:
         return self.spark.table(self.silver).select(*SILVER_COLUMNS)
 
     def gold_rows(self) -> DataFrame:
-        return self.spark.table(self.gold).select(*GOLD_COLUMNS)
+        return self.spark.table(self.gold).filter(F.col("transaction_count") > 0).select(*GOLD_COLUMNS)
 
 
 def merge_customer_dimension(spark: SparkSession, table: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

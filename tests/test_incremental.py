@@ -3,6 +3,8 @@ order, and merging a batch again changes nothing."""
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.risk import gold_customer_rows
 from ledgerflow.plans.incremental import LayerMerger, landing_batches
@@ -32,3 +34,42 @@ def test_merge_in_reverse_order_with_a_repeat(spark):
     # A run over the same batches skips every batch already logged.
     merger.run(batches)
     assert merger.merged_batches() == {b for b, _ in batches}
+
+
+class Stop(RuntimeError):
+    """Stands for a run stopped partway."""
+
+
+def test_merges_recover_from_stops_at_every_step(spark, monkeypatch):
+    import ledgerflow.plans.incremental as incremental
+
+    landed = tables.txn_raw(spark, data_dir("sf0.001"))
+    schema = f"m_{run_token()}"
+    ensure_schema(spark, schema)
+    merger = LayerMerger(spark, f"{schema}.silver", f"{schema}.gold", buckets=4)
+    merger.create(landed)
+    batches = landing_batches(landed, "quarter")
+
+    def stop(*args, **kwargs):
+        raise Stop()
+
+    # Stop each batch at a different step: before silver changes, between the
+    # silver and gold writes, and before the batch is logged.
+    steps = [(incremental, "upsert_latest"), (merger, "_apply_delta"), (incremental, "_log")]
+    for i, batch in enumerate(batches):
+        target, name = steps[i % len(steps)]
+        with monkeypatch.context() as patch:
+            patch.setattr(target, name, stop)
+            if name == "upsert_latest":
+                patch.setattr(merger, "_apply_delta", stop)
+            with pytest.raises(Stop):
+                merger.merge(*batch)
+        if i + 1 < len(batches):
+            with pytest.raises(RuntimeError, match="stopped partway"):
+                merger.merge(*batches[i + 1])
+        merger.run(batches[: i + 1])
+    merger.run(batches)
+    silver = clean_transactions(landed)
+    gold = gold_customer_rows(silver)
+    assert merger.silver_rows().exceptAll(silver).count() == 0 and silver.exceptAll(merger.silver_rows()).count() == 0
+    assert merger.gold_rows().exceptAll(gold).count() == 0 and gold.exceptAll(merger.gold_rows()).count() == 0
