@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.jobs import sqlparts
 from ledgerflow.jobs.exercises import ORDERS_ENRICHED_SQL
 from ledgerflow.jobs.workspace import fresh_schema
-from ledgerflow.operators import dimension, reports
+from ledgerflow.operators import dimension, history, reports
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.relational import enrich_orders
 from ledgerflow.operators.risk import gold_customer_rows
 from ledgerflow.sources import tables
 from ledgerflow.plans.incremental import merge_customer_dimension
+from ledgerflow.session import ensure_checkpoint_dir
 
 # Latest standardised version per customer id.
 CUSTOMER_DIMENSION_LATEST_SQL = f"""
@@ -190,6 +191,22 @@ def risk_label_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's cumulative risk label at the end of every active month."""
     return reports.risk_label_by_month(_silver(spark, data_dir))
 
+CUSTOMER_STATUS_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT id, updated_at, NULLIF(lower({sqlparts.strip('status')}), '') AS status FROM customers),
+lagged AS (
+  SELECT *, lag(status) OVER w AS prev_status, row_number() OVER w AS rn
+  FROM versions
+  WINDOW w AS (PARTITION BY id ORDER BY updated_at ASC NULLS FIRST, status ASC NULLS FIRST))
+SELECT id, updated_at AS changed_at, CASE WHEN rn > 1 THEN prev_status END AS previous_status, status
+FROM lagged WHERE rn = 1 OR prev_status IS DISTINCT FROM status"""
+
+
+def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a customer's standardised status, with its time."""
+    ensure_checkpoint_dir(spark)
+    return history.status_history(tables.customers(spark, data_dir))
+
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(tables.txn_raw(spark, data_dir))

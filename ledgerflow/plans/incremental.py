@@ -170,37 +170,26 @@ class LayerMerger:
             self._apply_delta(seq)
         _log(spark, self.log, batch_id)
 
-    def _recorded_seq(self, batch_id: str) -> int | None:
+    def _recorded_deltas(self) -> dict[str, int]:
+        """Batch id to merge sequence number, for every recorded delta (one
+        small row per batch)."""
         if not table_exists(self.spark, self.delta_log):
-            return None
-        row = self.spark.table(self.delta_log).filter(F.col("batch_id") == batch_id).agg(F.max("seq")).first()
-        return row[0]
-
-    def _unfinished_batches(self) -> set[str]:
-        """Batches whose delta is recorded but whose merge is not logged."""
-        if not table_exists(self.spark, self.delta_log):
-            return set()
-        recorded = {r["batch_id"] for r in self.spark.table(self.delta_log).select("batch_id").distinct().collect()}
-        return recorded - self.merged_batches()
-
-    def _next_seq(self) -> int:
-        if not table_exists(self.spark, self.delta_log):
-            return 1
-        return (self.spark.table(self.delta_log).agg(F.max("seq")).first()[0] or 0) + 1
+            return {}
+        return {r["batch_id"]: r["seq"] for r in self.spark.table(self.delta_log).collect()}
 
     def _record_delta(self, batch_id: str, incoming: DataFrame, keys: list[str]) -> int:
         """Compute and record the batch's per-customer delta, before silver
         changes; a batch whose delta is already recorded reuses it."""
         spark = self.spark
-        seq = self._recorded_seq(batch_id)
-        if seq is not None:
-            return seq
-        unfinished = self._unfinished_batches()
+        recorded = self._recorded_deltas()
+        if batch_id in recorded:
+            return recorded[batch_id]
+        unfinished = set(recorded) - self.merged_batches()
         if unfinished:
             raise RuntimeError(
                 f"batches {sorted(unfinished)} stopped partway; merge them again before merging {batch_id!r}"
             )
-        seq = self._next_seq()
+        seq = max(recorded.values(), default=0) + 1
         replaced = spark.table(self.silver).join(incoming.select(*keys), keys, "left_semi")
         winners = first_per_key(replaced.unionByName(incoming.select(*replaced.columns)), ["transaction_id"], merge_order())
         sign = F.col("__sign")
