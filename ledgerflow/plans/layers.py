@@ -10,6 +10,7 @@ table), and checks what it wrote before the next stage starts. Tables are
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,16 +79,26 @@ def build_bronze(
 
 
 def build_silver(spark: SparkSession, prefix: str) -> DataFrame:
-    """Profile bronze, clean it into silver, and write the rows cleaning set
-    aside (with reasons) to ``transactions_quarantine`` beside silver."""
+    """Profile bronze, then clean it into silver and write the rows cleaning
+    set aside (with reasons) to ``transactions_quarantine`` beside silver.
+
+    Silver and quarantine both read only bronze, so they are submitted as two
+    concurrent Spark jobs that share the executors; a failure in either is
+    raised once both have finished.
+    """
     bronze_name = layer_table(prefix, "bronze")
     silver_name = layer_table(prefix, "silver")
     bronze = spark.table(bronze_name)
     replace_table(profiling.landed_profile(bronze), f"{silver_name}_profile")
     check = _enforcing(lambda t: quality.not_empty(t, "not_empty:silver"))
-    silver = replace_table(clean_transactions(bronze), silver_name, check=check)
-    replace_table(quarantine_rows(spark.table(bronze_name)), f"{silver_name}_quarantine")
-    return silver
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        silver_job = pool.submit(replace_table, clean_transactions(bronze), silver_name, "parquet", check)
+        quarantine_job = pool.submit(
+            replace_table, quarantine_rows(spark.table(bronze_name)), f"{silver_name}_quarantine"
+        )
+        wait([silver_job, quarantine_job])
+    quarantine_job.result()
+    return silver_job.result()
 
 
 def build_gold(spark: SparkSession, prefix: str) -> DataFrame:
