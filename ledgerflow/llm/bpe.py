@@ -7,7 +7,7 @@ apart when encoded on their own, and that is checked for all neighbours of all
 new words together, in numpy. Only words that fail are merged step by step.
 
 Words repeat, so each task keeps the ids of those it has seen (bounded, see
-``CACHED``) and a text becomes a join of known byte strings.
+``WORDS``) and a text becomes a join of known byte strings.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import documents
 
-#: Words and white-space-free strings whose ids a Python worker keeps.
-CACHED = 400_000
+#: Words, and runs of words and signs, whose ids a Python worker keeps (some 200 MB).
+WORDS, RUNS = 800_000, 300_000
 #: Words of more byte letters are merged one by one.
 LONG = 60
 NEVER = np.iinfo(np.int64).max
@@ -47,7 +49,8 @@ class WordBpe:
     """Encoder and decoder for a tokenizer file of the ``tokenizers`` library
     whose words end in a suffix, with NFC, white-space and lower-case rules."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, speculate: bool = True):
+        self.speculate = speculate
         spec = json.loads(definition)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
@@ -67,7 +70,7 @@ class WordBpe:
         self.pair_ranks = np.argsort(keys)
         self.pair_keys = keys[self.pair_ranks]
         self.trie: dict = {}
-        for token, i in self.vocab.items():
+        for token, i in self.vocab.items() if speculate else ():
             node = self.trie
             for c in token.removesuffix(self.end) + "\0" * token.endswith(self.end):
                 node = node.setdefault(c, {})
@@ -81,15 +84,16 @@ class WordBpe:
         out, at, last = [], 0, len(word)
         word += "\0"
         while at <= last:
-            node, best, after = self.trie, 0, at
-            for i in range(at, last + 1):
-                node = node.get(word[i])
+            node, path = self.trie, []
+            for letter in word[at:]:
+                node = node.get(letter)
                 if node is None:
                     break
-                if "id" in node and i != last - 1:
-                    best, after = node["id"], i + 1
-            out.append(best)
-            at = after
+                path.append(node)
+            while "id" not in path[-1] or at + len(path) == last:
+                path.pop()
+            out.append(path[-1]["id"])
+            at += len(path)
         return out
 
     def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -170,17 +174,21 @@ class WordBpe:
         return ids.tolist()
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode words not seen before, all together."""
+        """Encode words not seen before, all together. Without speculation,
+        all are merged, which is less work where most would fail the check."""
         new = [w for w in words if w not in self.by_word]
         if not new:
             return
         spelled = ["".join([self.letters[b] for b in w.encode()]) for w in new]
-        ids = [self.propose(s) for s in spelled]
-        flat = np.array([i for x in ids for i in x], np.int64)
-        owner = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
-        inner = owner[:-1] == owner[1:]
-        failed = owner[:-1][inner][~self.apart(flat[:-1][inner], flat[1:][inner])]
-        again = sorted(np.unique(failed).tolist(), key=lambda i: len(spelled[i]))
+        ids: list[list[int]] = [[]] * len(new)
+        failed = np.arange(len(new))
+        if self.speculate:
+            ids = [self.propose(s) for s in spelled]
+            flat = np.array([i for x in ids for i in x], np.int64)
+            owner = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
+            inner = owner[:-1] == owner[1:]
+            failed = np.unique(owner[:-1][inner][~self.apart(flat[:-1][inner], flat[1:][inner])])
+        again = sorted(failed.tolist(), key=lambda i: len(spelled[i]))
         short = [i for i in again if len(spelled[i]) <= LONG]
         for block in (short[i : i + 2000] for i in range(0, len(short), 2000)):
             for i, merged in zip(block, self.merge([spelled[i] for i in block]), strict=True):
@@ -189,27 +197,31 @@ class WordBpe:
             ids[i] = self.merge_long(spelled[i])
         self.by_word.update((w, np.array(x, "<u4").tobytes()) for w, x in zip(new, ids, strict=True))
 
-    def runs(self, text: str) -> list[str]:
-        """The white-space-free runs of a normalised text."""
-        text = unicodedata.normalize("NFC", text)
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for str.split alone
-            text = regex.sub(r"\s+", " ", text)
-            return [r for r in _lower(text).split(" ") if r]
-        return _lower(text).split()
-
     def encode_plain(self, texts: list[str]) -> list[bytes]:
-        split = [self.runs(t) for t in texts]
-        new = set().union(*split) - self.by_run.keys()
-        if len(self.by_run) + len(new) > CACHED:
+        """Ids of texts without special tokens. Each different run of letters
+        and signs is looked up once for all texts."""
+        texts = [_normalise(t) for t in texts]
+        if any(sign in t for t in texts for sign in "\x1c\x1d\x1e\x1f"):  # white space for Arrow, signs for the tokenizer
+            split = pa.array([regex.split(r"\s+", t) for t in texts], pa.large_list(pa.large_string()))
+        else:
+            split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        flat = split.flatten().dictionary_encode()
+        runs, at = flat.dictionary.to_pylist(), flat.indices.to_numpy()
+        if len(self.by_run) > RUNS:
             self.by_run.clear()
-            new = set().union(*split)
-        if new:
-            parts = {run: self.words.findall(run) for run in new}
-            if len(self.by_word) > CACHED:
+        if new := [r for r in runs if r not in self.by_run]:
+            parts = [self.words.findall(run) for run in new]
+            if len(self.by_word) > WORDS:
                 self.by_word.clear()
-            self.learn(set().union(*parts.values()))
-            self.by_run.update((run, b"".join(map(self.by_word.__getitem__, p))) for run, p in parts.items())
-        return [b"".join(map(self.by_run.__getitem__, s)) for s in split]
+            self.learn(set().union(*parts))
+            self.by_run.update((run, b"".join(map(self.by_word.__getitem__, p))) for run, p in zip(new, parts, strict=True))
+        found = [self.by_run[r] for r in runs]
+        ids, size = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), int, len(found)) // 4
+        start, length = (size.cumsum() - size)[at], size[at]
+        end = np.r_[0, length.cumsum()]
+        out = ids[np.arange(end[-1]) + np.repeat(start - end[:-1], length)]
+        bounds = end[split.offsets.to_numpy()]
+        return [out[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null
@@ -226,9 +238,10 @@ class WordBpe:
         return " ".join([t for t in map(self.names.get, ids.tolist()) if t is not None])
 
 
-def _lower(text: str) -> str:
-    """Lower case letter by letter: a final sigma is no special case."""
-    return text.replace("Σ", "σ").lower()
+def _normalise(text: str) -> str:
+    """Composed letters in lower case. Letters are taken one by one: a final
+    sigma is no special case."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
 def blocks(texts: Iterable[str | None], size: int = 4_000_000) -> Iterator[list[str]]:
@@ -246,10 +259,10 @@ def blocks(texts: Iterable[str | None], size: int = 4_000_000) -> Iterator[list[
 
 
 @functools.lru_cache(maxsize=2)
-def word_bpe(definition: str) -> WordBpe:
+def word_bpe(definition: str, speculate: bool = True) -> WordBpe:
     """The encoder of a tokenizer file's text, built once in each Python worker
     and left out of later garbage collections."""
-    bpe = WordBpe(definition)
+    bpe = WordBpe(definition, speculate)
     gc.freeze()
     return bpe
 

@@ -104,7 +104,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 204
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = word_bpe(held.value)
+        bpe = word_bpe(held.value, speculate=False)
         for b in batches:
             rows = []
             for doc_id, found in zip(b["doc_id"].array, bpe.encode(b["text"]), strict=True):
