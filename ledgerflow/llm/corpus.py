@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,21 @@ def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the cluster's checkpoint folder and go on from
     there. The folder is shared, so a lost executor costs no recomputation.
 
-    Where no checkpoint folder is set, one beside the warehouse is used.
+    Where no checkpoint folder is set, one beside the warehouse is used. The
+    shuffle files behind ``df`` aren't needed any more, but Spark deletes them
+    only once the driver has collected its garbage, so that is done here: jobs
+    of many steps would otherwise hold several copies of the corpus on disk.
     """
     spark = df.sparkSession
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-checkpoints")
     else:
         ensure_checkpoint_dir(spark)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    del df
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return stored
 
 
 def text_key(text: str = "text") -> Column:
