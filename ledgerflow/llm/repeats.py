@@ -134,7 +134,8 @@ def repeated_suffixes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
         if step == 1:
             break
         # What blocks have in common stands in different surroundings: look closer, at one of each kind.
-        differ = same.groupBy("inner").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        # Stored, so that the join below can split one that is in very many places.
+        differ = cut(same.groupBy("inner").agg(F.count("*").alias("kinds")).where("kinds > 1"))
         chosen = rows.join(same.join(differ, "inner").drop("total"), ["inner", "outer"]).where(ref == F.col("ref"))
         closer = chosen.groupBy("key").agg(F.collect_list(F.struct("place", "first", "last")).alias("todo"))
         current = texts.drop("todo").join(closer, "key")
