@@ -35,8 +35,12 @@ def spend_tier(amount: Column | str) -> Column:
 def half_up_mean(total: Column, n: Column, scale: int = 2) -> Column:
     """``total / n`` rounded half-up (away from zero) to ``scale`` places.
 
-    With a decimal ``total`` Spark divides in decimals (at least 6 extra
-    digits), so the rounding is exact for any realistic count. Null when ``n``
-    is 0 or either side is null.
+    ``total`` is a decimal of at most ``scale`` places. The mean is worked out
+    in whole units of the last place, so it is rounded only once. Null when
+    ``n`` is 0 or either side is null.
     """
-    return F.round(F.try_divide(total, n), scale)
+    units = (total * 10**scale).cast("decimal(38,0)")
+    double = F.nullif(n, F.lit(0)).cast("decimal(20,0)") * 2
+    raised = F.abs(units) * 2 + n
+    whole = ((raised - raised % double) / double).cast("decimal(38,0)")
+    return (F.when(units < 0, -whole).otherwise(whole) / 10**scale).cast(f"decimal(38,{scale})")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import strip_ws
 
-# Accepted textual forms.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Accepted textual forms. \z is the very end; $ would let a line break follow.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 

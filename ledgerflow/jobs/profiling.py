@@ -65,13 +65,11 @@ FROM (SELECT amount, {sqlparts.amount('amount')} AS v,
 
 def _describe_sql(column: str, source: str) -> str:
     return f"""
-SELECT '{column}' AS column_name, n AS count, CASE WHEN n > 0 THEN s1 / n END AS mean,
-       CASE WHEN n >= 2 THEN sqrt(greatest((s2 - s1 * s1 / n) / (n - 1), 0.0)) END AS stddev,
-       min_value, max_value
-FROM (SELECT count({column}) AS n, CAST(sum({column}) AS DOUBLE) AS s1,
-             CAST(sum({column} * {column}) AS DOUBLE) AS s2,
-             CAST(min({column}) AS DOUBLE) AS min_value, CAST(max({column}) AS DOUBLE) AS max_value
-      FROM {source})"""
+SELECT '{column}' AS column_name, count({column}) AS count,
+       CAST(sum({column}) AS DOUBLE) / nullif(count({column}), 0) AS mean,
+       stddev_samp(CAST({column} AS DOUBLE)) AS stddev,
+       CAST(min({column}) AS DOUBLE) AS min_value, CAST(max({column}) AS DOUBLE) AS max_value
+FROM {source}"""
 
 
 PROFILE_DESCRIBE_SILVER_SQL = sqlparts.with_silver(

@@ -157,28 +157,18 @@ def profile_numeric(df: DataFrame, column: str = "amount") -> DataFrame:
 def describe_column(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max, as doubles.
 
-    Sums of values and of squares are exact decimals; only the final
-    division and square root are floating point, so the figures do not
-    depend on how rows are split across tasks.
+    The deviation is taken from running means, not from sums of squares, which
+    would cancel out for large values that lie close together.
     """
     c = F.col(column)
-    sums = df.agg(
-        F.count(c).alias("n"),
-        F.sum(c).cast("double").alias("s1"),
-        F.sum(c * c).cast("double").alias("s2"),
+    return df.agg(
+        F.lit(name or column).alias("column_name"),
+        F.count(c).alias("count"),
+        (F.sum(c).cast("double") / F.nullif(F.count(c), F.lit(0))).alias("mean"),
+        F.stddev_samp(c.cast("double")).alias("stddev"),
         F.min(c).cast("double").alias("min_value"),
         F.max(c).cast("double").alias("max_value"),
     )
-    n = F.col("n")
-    variance = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)
-    return sums.select(
-        F.lit(name or column).alias("column_name"),
-        n.alias("count"),
-        F.when(n > 0, F.col("s1") / n).alias("mean"),
-        F.when(n >= 2, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("stddev"),
-        "min_value",
-        "max_value",
-    )
 
 
 def profile_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:

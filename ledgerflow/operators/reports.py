@@ -177,7 +177,7 @@ def tier_by_status(enriched_orders: DataFrame, dimension: DataFrame) -> DataFram
     return (
         pre.join(dim, F.col("customer_id") == F.col("__id"), "left")
         .groupBy("status", "spend_tier")
-        .agg(F.sum("n").alias("order_count"), F.sum("v").alias("total_amount"))
+        .agg(F.sum("n").alias("order_count"), F.sum("v").cast("decimal(28,2)").alias("total_amount"))
     )
 
 
