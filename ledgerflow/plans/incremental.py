@@ -247,9 +247,19 @@ class LayerMerger:
         overwrite_buckets(spark, self.gold, rows)
 
     def run(self, batches: Iterable[tuple[str, DataFrame]]) -> None:
-        """Merge batches in order, skipping those already logged as merged."""
+        """Merge batches in order, skipping those already logged as merged.
+
+        A batch of ``landing_batches`` that has grown since it was merged has
+        a new id and is merged again. If it grew after a stop partway, the rows
+        it had then are merged first.
+        """
         done = self.merged_batches()
+        stopped = set(self._recorded_deltas()) - done if self.gold else set()
         for batch_id, landed in batches:
+            period = batch_id.split("/")[0]
+            for old in sorted(b for b in stopped if b != batch_id and b.startswith(f"{period}/")):
+                until = F.lit(old.split("/")[1]).cast(landed.schema["landed_at"].dataType)
+                self.merge(old, landed.filter(F.col("landed_at") <= until))
             if batch_id not in done:
                 self.merge(batch_id, landed)
 
@@ -274,16 +284,28 @@ def merge_customer_dimension(spark: SparkSession, table: str, batch: DataFrame,
 
 def landing_batches(landed: DataFrame, unit: str = "month") -> list[tuple[str, DataFrame]]:
     """Split landed rows into batches by landing period (``month`` or
-    ``quarter``), in landing order. Only the list of period starts reaches
-    the driver; each batch is a range filter on ``landed_at``, which the
-    Parquet scan can use to skip data."""
-    period = F.date_format(F.date_trunc(unit, "landed_at"), "yyyy-MM-dd HH:mm:ss")
-    keys = [r["p"] for r in landed.select(period.alias("p")).filter(F.col("p").isNotNull()).distinct().orderBy("p").collect()]
+    ``quarter``), in landing order. Only one row per period reaches the
+    driver; each batch is a range filter on ``landed_at``, which the Parquet
+    scan can use to skip data.
+
+    A batch's id is its period, latest landing time and number of rows, so it
+    changes if more rows land in the period. Rows without ``landed_at`` belong
+    to no period and raise an error."""
+    moment = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    found = (
+        landed.groupBy(F.date_format(F.date_trunc(unit, "landed_at"), "yyyy-MM-dd HH:mm:ss").alias("p"))
+        .agg(F.date_format(F.max("landed_at"), moment).alias("last"), F.count(F.lit(1)).alias("n"))
+        .orderBy("p")
+        .collect()
+    )
+    if found and found[0]["p"] is None:
+        raise ValueError(f"{found[0]['n']} landed rows have no landed_at")
+    keys = [r["p"] for r in found]
     when = landed.schema["landed_at"].dataType
     batches = []
     for i, start in enumerate(keys):
         cond = F.col("landed_at") >= F.lit(start).cast(when)
         if i + 1 < len(keys):
             cond = cond & (F.col("landed_at") < F.lit(keys[i + 1]).cast(when))
-        batches.append((start[:10], landed.filter(cond)))
+        batches.append((f"{start[:10]}/{found[i]['last']}/{found[i]['n']}", landed.filter(cond)))
     return batches

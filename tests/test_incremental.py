@@ -4,6 +4,7 @@ order, and merging a batch again changes nothing."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.risk import gold_customer_rows
@@ -36,6 +37,24 @@ def test_merge_in_reverse_order_with_a_repeat(spark):
     assert merger.merged_batches() == {b for b, _ in batches}
 
 
+def test_rows_landing_later_in_a_merged_period_are_merged(spark, monkeypatch):
+    landed = tables.txn_raw(spark, data_dir("sf0.001")).filter("landed_at < '2025-04-01'")
+    middle = landed.selectExpr("percentile_approx(landed_at, 0.5)").first()[0]
+    schema = f"m_{run_token()}"
+    ensure_schema(spark, schema)
+    merger = LayerMerger(spark, f"{schema}.silver", f"{schema}.gold", buckets=4)
+    merger.create(landed)
+    with monkeypatch.context() as patch:  # the first run stops before gold
+        patch.setattr(merger, "_apply_delta", lambda seq: (_ for _ in ()).throw(Stop()))
+        with pytest.raises(Stop):
+            merger.run(landing_batches(landed.filter(F.col("landed_at") <= F.lit(middle)), "quarter"))
+    merger.run(landing_batches(landed, "quarter"))
+    silver = clean_transactions(landed)
+    gold = gold_customer_rows(silver)
+    assert merger.silver_rows().exceptAll(silver).count() == 0 and silver.exceptAll(merger.silver_rows()).count() == 0
+    assert merger.gold_rows().exceptAll(gold).count() == 0 and gold.exceptAll(merger.gold_rows()).count() == 0
+
+
 class Stop(RuntimeError):
     """Stands for a run stopped partway."""
 
