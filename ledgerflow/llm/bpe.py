@@ -231,6 +231,7 @@ class WordBpe:
             ids = iter(self.encode_plain([p for ps in parts for p in ps if p not in self.special]))
             for ps in parts:
                 yield b"".join([np.array([self.special[p]], "<u4").tobytes() if p in self.special else next(ids) for p in ps])
+            pa.default_memory_pool().release_unused()  # workers stay, and later stages need the room
 
     def decode(self, ids: np.ndarray) -> str:
         """Token strings parted by spaces, as the library decodes where the
