@@ -7,9 +7,12 @@ import gc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import ensure_checkpoint_dir, session_conf
 from ledgerflow.sources.tables import read_input
 
+#: Rows that a Python worker is handed at once. Texts are large, and several workers share an executor.
+BATCH = 2_000
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table: doc_id, text, lang, source, n_chars."""
@@ -30,7 +33,8 @@ def cut(df: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-checkpoints")
     else:
         ensure_checkpoint_dir(spark)
-    stored = df.checkpoint()
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH)):
+        stored = df.checkpoint()
     del df
     gc.collect()
     spark.sparkContext._jvm.System.gc()
