@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import documents
 
-#: Words, and runs of words and signs, whose ids a Python worker keeps (some 200 MB).
-WORDS, RUNS = 800_000, 300_000
+#: Words, and runs of words and signs, whose ids a Python worker keeps (at most some 400 MB).
+WORDS, RUNS = 1_500_000, 600_000
 #: Words of more byte letters are merged one by one.
 LONG = 60
 NEVER = np.iinfo(np.int64).max
@@ -245,7 +245,7 @@ def _normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def blocks(texts: Iterable[str | None], size: int = 4_000_000) -> Iterator[list[str]]:
+def blocks(texts: Iterable[str | None], size: int = 8_000_000) -> Iterator[list[str]]:
     """Lists of texts of about ``size`` letters, or one longer text."""
     block: list[str] = []
     held = 0

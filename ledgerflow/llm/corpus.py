@@ -11,7 +11,7 @@ from ledgerflow.session import ensure_checkpoint_dir, session_conf
 from ledgerflow.sources.tables import read_input
 
 #: Rows that a Python worker is handed at once. Texts are large, and several workers share an executor.
-BATCH = 2_000
+BATCH = 5_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
