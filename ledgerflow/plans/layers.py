@@ -151,11 +151,12 @@ def _log_name(prefix: str) -> str:
 
 
 def completed_stages(spark: SparkSession, prefix: str, fingerprint: str) -> set[str]:
-    """Stages recorded complete for this input whose table still exists."""
+    """Stages whose table still exists and was last written for this input."""
     name = _log_name(prefix)
     if not table_exists(spark, name):
         return set()
-    rows = spark.table(name).filter(F.col("fingerprint") == fingerprint).select("stage").distinct().collect()
+    last = spark.table(name).groupBy("stage").agg(F.max_by("fingerprint", "completed_at").alias("fingerprint"))
+    rows = last.filter(F.col("fingerprint") == fingerprint).collect()
     return {r["stage"] for r in rows if table_exists(spark, layer_table(prefix, r["stage"]))}
 
 

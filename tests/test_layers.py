@@ -46,6 +46,16 @@ def test_resume_skips_completed_stages(spark):
     assert spark.table(layers.layer_table(prefix, "bronze")).count() == 100
 
 
+def test_resume_runs_again_after_another_input(spark):
+    prefix = _prefix(spark)
+    one = spark.createDataFrame([landed("1", "1")], LANDED_SCHEMA)
+    two = spark.createDataFrame([landed("2", "1"), landed("3", "2")], LANDED_SCHEMA)
+    layers.run_layers(spark, one, prefix)
+    layers.run_layers(spark, two, prefix)
+    layers.run_layers(spark, one, prefix, resume=True)
+    assert [r["transaction_id"] for r in spark.table(layers.layer_table(prefix, "silver")).collect()] == [1]
+
+
 def test_failed_check_stops_the_run_and_keeps_later_tables(spark):
     prefix = _prefix(spark)
     good = spark.createDataFrame([landed("1", "1")], LANDED_SCHEMA)
