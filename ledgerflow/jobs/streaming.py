@@ -6,7 +6,10 @@ nothing; the file loader is likewise run again with no new file."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.jobs import sqlparts
 from ledgerflow.jobs.workspace import fresh_schema
@@ -55,56 +58,38 @@ def _checkpoint(spark: SparkSession, schema: str, name: str) -> str:
     return f"{state_root(spark)}/ledgerflow-streams/{schema}/{name}"
 
 
-def _run_twice(spark: SparkSession, build, table: str, checkpoint: str) -> None:
-    # One state partition per core of the cluster, fixed at the first start.
-    partitions = spark.sparkContext.defaultParallelism
+def _run_twice(start: Callable[[], StreamingQuery]) -> None:
     for _ in range(2):
-        ingest.drain(ingest.start_to_table(build(), table, checkpoint, state_partitions=partitions))
+        ingest.drain(start())
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream txn_raw into a bronze table with audit columns; return it."""
     schema = fresh_schema(spark, "stream")
-    table = f"{schema}.transactions"
-    _run_twice(
-        spark,
-        lambda: ingest.with_batch_audit(tables.stream_input(spark, data_dir, "txn_raw")),
-        table,
-        _checkpoint(spark, schema, "bronze"),
-    )
+    table, checkpoint = f"{schema}.transactions", _checkpoint(spark, schema, "bronze")
+    landed = ingest.with_batch_audit(tables.stream_input(spark, data_dir, "txn_raw"))
+    _run_twice(lambda: ingest.start_to_table(landed, table, checkpoint))
     return spark.table(table)
 
 
-def _dedup_into(spark: SparkSession, data_dir: str, schema: str) -> str:
-    table = f"{schema}.first_arrivals"
-    _run_twice(
-        spark,
-        lambda: dedup.first_arrivals(tables.stream_input(spark, data_dir, "txn_raw")),
-        table,
-        _checkpoint(spark, schema, "dedup"),
-    )
-    return table
-
-
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream txn_raw through first-arrival deduplication; return the rows emitted."""
+    """Stream txn_raw through first-arrival deduplication; return the rows stored."""
     schema = fresh_schema(spark, "dedup")
-    return spark.table(_dedup_into(spark, data_dir, schema))
+    table, checkpoint = f"{schema}.first_arrivals", _checkpoint(spark, schema, "dedup")
+    landed = tables.stream_input(spark, data_dir, "txn_raw")
+    _run_twice(lambda: dedup.start_first_arrivals(landed, table, checkpoint))
+    return spark.table(table).drop(ingest.BATCH)
 
 
 def stream_daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the deduplicated rows into daily totals per type, late rows set
-    aside; return the current totals of every (date, type)."""
+    """Stream txn_raw through first-arrival deduplication into daily totals
+    per type, late rows set aside; return the total of every (date, type)."""
     schema = fresh_schema(spark, "daily")
-    first = _dedup_into(spark, data_dir, schema)
-    updates = f"{schema}.daily_updates"
-    _run_twice(
-        spark,
-        lambda: daily_totals.daily_totals_updates(spark.readStream.table(first)),
-        updates,
-        _checkpoint(spark, schema, "daily"),
-    )
-    return daily_totals.current_totals(spark.table(updates))
+    table, totals = f"{schema}.first_arrivals", f"{schema}.daily_totals"
+    checkpoint = _checkpoint(spark, schema, "daily")
+    landed = tables.stream_input(spark, data_dir, "txn_raw")
+    _run_twice(lambda: dedup.start_first_arrivals(landed, table, checkpoint, totals))
+    return daily_totals.current_totals(spark.table(totals))
 
 
 def bronze_incremental_files(spark: SparkSession, data_dir: str) -> DataFrame:

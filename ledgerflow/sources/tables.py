@@ -20,11 +20,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read one input table as a stream: the file source watches ``data_dir``
-    and picks up the table's files as they land."""
-    schema = read_input(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    and picks up the table's files as they land, at most ``files_per_batch``
+    in one micro-batch."""
+    stream = spark.readStream.schema(read_input(spark, data_dir, name).schema)
+    options = {"pathGlobFilter": f"{name}.parquet", "maxFilesPerTrigger": files_per_batch}
+    return stream.options(**options).parquet(data_dir)
 
 
 def txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:

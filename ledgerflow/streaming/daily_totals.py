@@ -1,185 +1,60 @@
-"""Streaming daily totals per transaction type, with late data set aside.
+"""Daily totals per transaction type, with late data counted apart.
 
-Each micro-batch is first summed per (date, type) within every partition
-(stateless, vectorised), so a hot group never reaches the stateful step
-whole. A row counts towards its (date, type) total only if it lands before
-midnight at the start of its date plus ``LATE_AFTER_DAYS`` days; later rows
-are counted in a side output instead. The landing time drives a watermark,
-and each (date, type) group keeps its running totals in state until the
-landing clock passes its deadline; then the group is closed, its final row
-emitted and its state dropped. Every change to a group's totals is emitted
-with an increasing ``version``, so the latest version per group is always
-the current total - for closed and still-open days alike.
+Every micro-batch of cleaned rows is summed per (date, type), and these exact
+partial sums are stored; reading adds them up. A row counts towards its total
+if it landed before midnight at the start of its date plus ``LATE_AFTER_DAYS``
+days, and is counted as late otherwise. That depends on the row alone, so rows
+delivered long after newer ones are counted in full, also for a closed day.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.operators.reports import LATE_AFTER_DAYS
 
-# How far landing times may run out of order within the stream.
-LANDING_DISORDER = "1 day"
-
-OUTPUT_SCHEMA = (
-    "transaction_date date, transaction_type string, kind string, version long, "
-    "txn_count long, valued_count long, total_amount decimal(28,2), late_count long"
-)
-PARTIAL_SCHEMA = (
-    "transaction_date date, transaction_type string, txn_count long, valued_count long, "
-    "total_cents long, late_count long, deadline_ms long, landed_ts timestamp"
-)
-STATE_SCHEMA = "txn_count long, valued_count long, total_cents long, version long"
-
-
-def _emit(key: tuple, kind: str, version: int, n: int, valued: int, total: Decimal | None, late: int) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "transaction_date": [key[0]],
-            "transaction_type": [key[1]],
-            "kind": [kind],
-            "version": [version],
-            "txn_count": [n],
-            "valued_count": [valued],
-            "total_amount": [total],
-            "late_count": [late],
-        }
-    )
+_KEYS = ("transaction_date", "transaction_type")
 
 
-def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stateless pre-aggregation within one partition of a micro-batch: one
-    partial row per (date, type), so a hot group reaches the stateful step as
-    a few partial sums rather than all of its rows. Amounts arrive as whole
-    cents, so every sum is a vectorised integer sum."""
-    parts = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        on_time = ~pdf["is_late"]
-        valued = on_time & pdf["amount_cents"].notna()
-        frame = pd.DataFrame(
-            {
-                "transaction_date": pdf["transaction_date"],
-                "transaction_type": pdf["transaction_type"],
-                "txn_count": on_time.astype("int64"),
-                "valued_count": valued.astype("int64"),
-                "total_cents": pdf["amount_cents"].where(valued, 0).fillna(0).astype("int64"),
-                "late_count": pdf["is_late"].astype("int64"),
-                "deadline_ms": pdf["deadline_ms"],
-                "landed_ts": pdf["landed_ts"],
-            }
+def partial_totals(rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Sums per (date, type) of one batch of cleaned rows; rows without a date
+    are left out, and rows without a landing time are late."""
+    deadline = F.date_add("transaction_date", late_after_days).cast(rows.schema["landed_at"].dataType)
+    on_time = F.coalesce(F.col("landed_at") < deadline, F.lit(False))
+    counted = F.when(on_time, F.col("amount"))
+    return (
+        rows.filter(F.col("transaction_date").isNotNull())
+        .groupBy(*_KEYS)
+        .agg(
+            F.count_if(on_time).alias("txn_count"),
+            F.count(counted).alias("valued_count"),
+            F.sum(counted).cast("decimal(28,2)").alias("total_amount"),
+            F.count_if(~on_time).alias("late_count"),
+            F.max("landed_at").alias("last_landed_at"),
         )
-        parts.append(_combine(frame))
-        if len(parts) > 8:
-            parts = [_combine(pd.concat(parts, ignore_index=True))]
-    if parts:
-        yield _combine(pd.concat(parts, ignore_index=True))
-
-
-def _combine(frame: pd.DataFrame) -> pd.DataFrame:
-    grouped = frame.groupby(["transaction_date", "transaction_type"], sort=False, dropna=False)
-    return grouped.agg(
-        txn_count=("txn_count", "sum"),
-        valued_count=("valued_count", "sum"),
-        total_cents=("total_cents", "sum"),
-        late_count=("late_count", "sum"),
-        deadline_ms=("deadline_ms", "first"),
-        landed_ts=("landed_ts", "max"),
-    ).reset_index()
-
-
-def _pounds(cents: int, valued: int) -> Decimal | None:
-    return Decimal(cents).scaleb(-2) if valued else None
-
-
-def _daily_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One (date, type) group: fold partial sums into the running totals,
-    report late rows, close the group once the landing clock passes its
-    deadline."""
-    if state.hasTimedOut:
-        n, valued, cents, version = state.get
-        state.remove()
-        yield _emit(key, "closed", version + 1, n, valued, _pounds(cents, valued), 0)
-        return
-    n, valued, cents, version = state.get if state.exists else (0, 0, 0, 0)
-    late = 0
-    on_time_rows = 0
-    deadline = None
-    for pdf in batches:
-        late += int(pdf["late_count"].sum())
-        on_time_rows += int(pdf["txn_count"].sum())
-        valued += int(pdf["valued_count"].sum())
-        cents += int(pdf["total_cents"].sum())
-        deadline = int(pdf["deadline_ms"].iloc[0])
-    n += on_time_rows
-    if late:
-        yield _emit(key, "late", 0, 0, 0, None, late)
-    if not (on_time_rows or state.exists):
-        return
-    version += 1
-    if deadline <= state.getCurrentWatermarkMs():
-        if state.exists:
-            state.remove()
-        yield _emit(key, "closed", version, n, valued, _pounds(cents, valued), 0)
-        return
-    state.update((n, valued, cents, version))
-    state.setTimeoutTimestamp(deadline)
-    if on_time_rows:
-        yield _emit(key, "open", version, n, valued, _pounds(cents, valued), 0)
-
-
-def daily_totals_updates(silver_stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Versioned updates of (date, type) totals from a stream of cleaned rows."""
-    deadline = F.date_add("transaction_date", late_after_days)
-    rows = (
-        silver_stream.filter(F.col("transaction_date").isNotNull())
-        .withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
-        .withColumn("is_late", F.col("landed_at") >= deadline.cast(silver_stream.schema["landed_at"].dataType))
-        .withColumn("deadline_ms", F.unix_millis(deadline.cast("timestamp")))
-        .withColumn("amount_cents", (F.col("amount") * 100).cast("long"))
-        .select("transaction_date", "transaction_type", "amount_cents", "landed_ts", "is_late", "deadline_ms")
-    )
-    partial = rows.mapInPandas(_partials, PARTIAL_SCHEMA).withWatermark("landed_ts", LANDING_DISORDER)
-    return partial.groupBy("transaction_date", "transaction_type").applyInPandasWithState(
-        _daily_group,
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
 
 
-def _latest(updates: DataFrame) -> DataFrame:
-    totals = updates.filter(F.col("kind") != "late")
-    w = Window.partitionBy("transaction_date", "transaction_type").orderBy(F.col("version").desc())
-    return totals.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).drop("__r")
-
-
-def current_totals(updates: DataFrame) -> DataFrame:
-    """The latest version of every (date, type) group with counted rows."""
-    return _latest(updates).filter(F.col("txn_count") > 0).select(
-        "transaction_date", "transaction_type", "txn_count", "valued_count", "total_amount"
+def current_totals(partials: DataFrame) -> DataFrame:
+    """The total of every (date, type) with counted rows, closed or open."""
+    totals = partials.groupBy(*_KEYS).agg(
+        F.sum("txn_count").alias("txn_count"),
+        F.sum("valued_count").alias("valued_count"),
+        F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
     )
+    return totals.filter(F.col("txn_count") > 0)
 
 
-def late_counts(updates: DataFrame) -> DataFrame:
+def late_counts(partials: DataFrame) -> DataFrame:
     """The side output: rows per (date, type) that landed too late to count."""
-    return (
-        updates.filter(F.col("kind") == "late")
-        .groupBy("transaction_date", "transaction_type")
-        .agg(F.sum("late_count").alias("late_count"))
-    )
+    late = partials.groupBy(*_KEYS).agg(F.sum("late_count").alias("late_count"))
+    return late.filter(F.col("late_count") > 0)
 
 
-# Python workers receive this module's functions by value, so executors need
-# pandas and PySpark but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def closed_days(partials: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Dates whose deadline the newest landing time has passed: any row that
+    lands from now on is late for them."""
+    clock = partials.agg(F.max("last_landed_at")).first()[0]
+    deadline = F.date_add("transaction_date", late_after_days).cast(partials.schema["last_landed_at"].dataType)
+    return partials.filter(deadline <= F.lit(clock)).select("transaction_date").distinct()

@@ -1,70 +1,55 @@
 """Streaming first-arrival deduplication of transactions.
 
 Rows are parsed and filtered by the silver rules as they stream in. Each
-micro-batch is reduced to one row per transaction id - the earliest landed,
-ties broken by the silver survivor order - in two vectorised passes: first
-within every input partition (so a hot id is collapsed before the shuffle),
-then within every id-hash partition. Spark's native streaming deduplication
-then keeps the seen ids in its checkpointed state store and emits an id only
-the first time it appears, across micro-batches and restarts.
+micro-batch keeps one row per transaction id, the earliest landed, and drops
+the ids that earlier batches stored. What is left becomes the batch's own
+partition of the output table. A batch repeated after a stop sees the same
+earlier batches and replaces only its own partition, so restarts neither lose
+an id nor store it twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.cleaning import finish_silver, is_valid_row, silver_values
-
-# Order among valid rows of one id: earliest landing first, then the silver
-# survivor order (latest date, larger amount, smallest remaining values).
-_SORT_KEYS = [
-    ("landed_at", True),
-    ("transaction_date", False),
-    ("amount", False),
-    ("customer_id", True),
-    ("transaction_type", True),
-    ("channel", True),
-    ("currency", True),
-    ("merchant", True),
-]
-
-
-def _best(rows: pd.DataFrame) -> pd.DataFrame:
-    ordered = rows.sort_values(
-        [c for c, _ in _SORT_KEYS],
-        ascending=[a for _, a in _SORT_KEYS],
-        na_position="last",
-        kind="mergesort",
-    )
-    return ordered.drop_duplicates("transaction_id", keep="first")
-
-
-def _best_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per id over all Arrow batches of a partition; memory grows with
-    the distinct ids of the partition, not its rows."""
-    kept = None
-    for batch in batches:
-        if batch.empty:
-            continue
-        kept = _best(batch if kept is None else pd.concat([kept, _best(batch)], ignore_index=True))
-    if kept is not None:
-        yield kept
+from ledgerflow.operators.cleaning import finish_silver, silver_candidates, silver_order
+from ledgerflow.operators.ordering import first_per_key
+from ledgerflow.sources.catalog import table_exists
+from ledgerflow.streaming.daily_totals import partial_totals
+from ledgerflow.streaming.ingest import BATCH, replace_batch
 
 
 def first_arrivals(landed: DataFrame) -> DataFrame:
-    """Streaming silver rows: one per transaction id, its first valid arrival."""
-    candidates = landed.select(*[v.alias(k) for k, v in silver_values().items()]).filter(is_valid_row())
-    schema = candidates.schema
-    local = candidates.mapInPandas(_best_per_id, schema)
-    per_id = local.repartition("transaction_id").mapInPandas(_best_per_id, schema)
-    return finish_silver(per_id.dropDuplicates(["transaction_id"]))
-
-
-# Python workers receive this module's functions by value, so executors need
-# pandas and PySpark but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """Silver rows of one batch: the first valid arrival of each transaction
+    id, rows that landed together ranked as silver ranks them."""
+    order = [F.col("landed_at").asc_nulls_last(), *silver_order()[1:]]
+    return finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], order))
+
+
+def start_first_arrivals(
+    landed: DataFrame, table: str, checkpoint: str, totals: str | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Start a query storing the first arrivals of the stream ``landed`` in
+    ``table`` and, if ``totals`` names a table, their partial daily totals
+    there. Both tables belong to ``checkpoint``: a new one needs new tables.
+
+    The size of a micro-batch is set on the source (``maxFilesPerTrigger``).
+    """
+    spark = landed.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = first_arrivals(batch)
+        if table_exists(spark, table):
+            seen = spark.table(table).filter(F.col(BATCH) < batch_id).select("transaction_id")
+            rows = rows.join(seen, "transaction_id", "left_anti")
+        replace_batch(rows, table, batch_id)
+        spark.catalog.refreshTable(table)
+        if totals:
+            stored = spark.table(table).filter(F.col(BATCH) == batch_id)
+            replace_batch(partial_totals(stored), totals, batch_id)
+            spark.catalog.refreshTable(totals)
+
+    writer = landed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -8,6 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.layers import LANDED_FILE_NAME
 from ledgerflow.session import session_conf
+from ledgerflow.sources.catalog import table_exists
+
+#: Partition column of tables that are written one micro-batch at a time.
+BATCH = "_batch"
 
 
 def with_batch_audit(landed: DataFrame, source_file: str = LANDED_FILE_NAME) -> DataFrame:
@@ -21,23 +25,23 @@ def start_to_table(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query appending ``stream`` to a catalog table through the
     exactly-once file sink, keeping progress in ``checkpoint``. With
-    ``available_now`` it processes what has landed and stops.
-
-    ``state_partitions`` sets how many partitions a new query's state is
-    split into; the number is recorded in the checkpoint on the first start
-    and kept on every restart.
-    """
-    writer = stream.writeStream.format("parquet").outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    if state_partitions is None:
-        return writer.toTable(table)
-    with session_conf(stream.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
-        return writer.toTable(table)
+    ``available_now`` it processes what has landed and stops."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).toTable(table)
+
+
+def replace_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store ``rows`` as the partition of micro-batch ``batch_id``. Storing a
+    batch again replaces that partition and no other."""
+    spark = rows.sparkSession
+    rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if not table_exists(spark, table):
+        rows.limit(0).write.format("parquet").partitionBy(BATCH).saveAsTable(table)
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.mode("overwrite").insertInto(table)
 
 
 def drain(query: StreamingQuery) -> None:

@@ -11,7 +11,6 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import LANDED_COLUMNS
 from ledgerflow.plans.file_loads import load_log_name, load_new_files
@@ -74,18 +73,18 @@ def test_dedup_emits_first_arrival_once(spark, place):
     ])
     _land(landing, "f2.parquet", [landed("0001", "1", amount="7.00", landed_at=_day(3)), landed("2", "1", amount="2.00", landed_at=_day(3))])
     for _ in range(2):
-        ingest.drain(ingest.start_to_table(dedup.first_arrivals(_stream(spark, landing)), table, checkpoints))
+        ingest.drain(dedup.start_first_arrivals(_stream(spark, landing), table, checkpoints))
     _land(landing, "f3.parquet", [landed("2", "1", amount="3.00", landed_at=_day(4))])
-    ingest.drain(ingest.start_to_table(dedup.first_arrivals(_stream(spark, landing)), table, checkpoints))
+    ingest.drain(dedup.start_first_arrivals(_stream(spark, landing), table, checkpoints))
     got = {r["transaction_id"]: r["amount"] for r in spark.table(table).collect()}
     # Equal landing times rank by the silver order (larger amount first); the
     # negative amount is invalid, so id 2's first valid arrival is in f2.
     assert got == {1: Decimal("9.00"), 2: Decimal("2.00")}
 
 
-def test_daily_totals_close_windows_and_set_late_rows_aside(spark, place):
+def test_daily_totals_count_every_row_once_or_as_late(spark, place):
     landing, checkpoints, schema = place
-    first, updates = f"{schema}.first", f"{schema}.updates"
+    first, totals = f"{schema}.first", f"{schema}.totals"
     files = [
         [
             landed("1", "1", date="2025-03-01", amount="1.00", landed_at=_day(2)),
@@ -96,26 +95,37 @@ def test_daily_totals_close_windows_and_set_late_rows_aside(spark, place):
             landed("4", "1", date="2025-03-02", amount="2.00", landed_at=_day(4)),
         ],
         [landed("5", "1", date="2025-03-09", amount="1.00", landed_at=_day(10))],
+        # Delivered after newer rows, for days closed by now: on time by their
+        # landing time, except for the last one. Id 1 was counted before.
+        [
+            landed("6", "1", date="2025-03-01", amount="8.00", landed_at=_day(2)),
+            landed("7", "1", date="2025-03-02", amount="3.00", landed_at=_day(3)),
+            landed("1", "1", date="2025-03-01", amount="9.00", landed_at=_day(3)),
+            landed("8", "1", date="2025-03-02", amount="5.00", landed_at=_day(5)),
+        ],
     ]
-    # Files land one at a time; after each, both streams restart from their
-    # checkpoints and process what is new, in landing order.
     for i, rows in enumerate(files):
         _land(landing, f"f{i}.parquet", rows)
-        ingest.drain(ingest.start_to_table(dedup.first_arrivals(_stream(spark, landing)), first, checkpoints + "/a"))
-        totals_stream = daily_totals.daily_totals_updates(spark.readStream.table(first))
-        ingest.drain(ingest.start_to_table(totals_stream, updates, checkpoints + "/b"))
-    rows = spark.table(updates)
-    totals = {str(r["transaction_date"]): (r["txn_count"], r["valued_count"], r["total_amount"])
-              for r in daily_totals.current_totals(rows).collect()}
-    assert totals == {
-        "2025-03-01": (2, 1, Decimal("1.00")),
-        "2025-03-02": (1, 1, Decimal("2.00")),
+        for _ in range(2):  # the second start finds nothing new
+            ingest.drain(dedup.start_first_arrivals(_stream(spark, landing), first, checkpoints, totals))
+    stored = spark.table(totals)
+    got = {str(r["transaction_date"]): (r["txn_count"], r["valued_count"], r["total_amount"])
+           for r in daily_totals.current_totals(stored).collect()}
+    assert got == {
+        "2025-03-01": (3, 2, Decimal("9.00")),
+        "2025-03-02": (2, 2, Decimal("5.00")),
         "2025-03-09": (1, 1, Decimal("1.00")),
     }
-    late = {str(r["transaction_date"]): r["late_count"] for r in daily_totals.late_counts(rows).collect()}
-    assert late == {"2025-03-01": 1}
-    closed = rows.filter(F.col("kind") == "closed").select("transaction_date").collect()
-    assert {str(r[0]) for r in closed} >= {"2025-03-01", "2025-03-02"}
+    late = {str(r["transaction_date"]): r["late_count"] for r in daily_totals.late_counts(stored).collect()}
+    assert late == {"2025-03-01": 1, "2025-03-02": 1}
+    assert {str(r[0]) for r in daily_totals.closed_days(stored).collect()} == {"2025-03-01", "2025-03-02"}
+
+
+def test_a_repeated_batch_replaces_only_itself(spark, place):
+    table = f"{place[2]}.batches"
+    for batch, ids in ((0, [1, 2]), (1, [3]), (1, [3]), (0, [1, 2])):
+        ingest.replace_batch(spark.createDataFrame([(i,) for i in ids], "id long"), table, batch)
+    assert sorted((r["id"], r[ingest.BATCH]) for r in spark.table(table).collect()) == [(1, 0), (2, 0), (3, 1)]
 
 
 def test_file_loads_are_exactly_once(spark):
