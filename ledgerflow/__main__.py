@@ -1,6 +1,7 @@
 """Command line: run the layered job or any named job.
 
     python -m ledgerflow layers --data-dir /data/landing --prefix team_a
+    python -m ledgerflow layers --csv /data/landing/csv --prefix team_a --format delta
     python -m ledgerflow job customer_360 --data-dir /data/landing --output /data/out/customer_360
     python -m ledgerflow list
 
@@ -18,6 +19,7 @@ from collections.abc import Callable
 from ledgerflow.jobs import checks, cleaning, exercises, incremental, layers, profiling, reports, streaming
 from ledgerflow.plans.layers import run_layers
 from ledgerflow.session import build_session
+from ledgerflow.sources.csv import read_landed_csv
 from ledgerflow.sources.tables import txn_raw
 
 JOB_MODULES = [layers, cleaning, exercises, checks, profiling, reports, incremental, streaming]
@@ -39,7 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerflow")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("layers", help="land, clean and aggregate txn_raw into <prefix>_{bronze,silver,gold}")
-    run.add_argument("--data-dir", required=True)
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder of txn_raw.parquet")
+    source.add_argument("--csv", help="landed CSV file or folder of them")
+    run.add_argument("--format", default="parquet", choices=["parquet", "delta"], help="table format of every layer")
     run.add_argument("--prefix", required=True)
     run.add_argument("--resume", action="store_true", help="skip stages already complete for this input")
     job = sub.add_parser("job", help="run one named job")
@@ -55,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session("ledgerflow")
     if args.command == "layers":
-        run_layers(spark, txn_raw(spark, args.data_dir), args.prefix, resume=args.resume).show()
+        landed = read_landed_csv(spark, args.csv) if args.csv else txn_raw(spark, args.data_dir)
+        run_layers(spark, landed, args.prefix, resume=args.resume, fmt=args.format).show()
         return 0
     jobs = named_jobs()
     if args.name not in jobs:

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs import sqlparts
+from ledgerflow.jobs.workspace import fresh_prefix
 from ledgerflow.operators import profiling
 from ledgerflow.operators.cleaning import LANDED_COLUMNS, clean_transactions
+from ledgerflow.plans.layers import layer_table, run_layers
 from ledgerflow.sources import tables
 
 _TEXT_COLUMNS = [c for c in LANDED_COLUMNS if c != "landed_at"]
@@ -63,6 +65,22 @@ FROM (SELECT amount, {sqlparts.amount('amount')} AS v,
              coalesce(lower({sqlparts.strip('amount')}) IN ('nan', 'inf', 'infinity', '-infinity'), false) AS nf
       FROM txn_raw)"""
 
+BRONZE_PROFILE_REPORT_SQL = f"""
+WITH d AS ({PROFILE_DUPLICATES_RAW_SQL}), n AS ({PROFILE_NULLS_RAW_SQL}), t AS ({PROFILE_TYPES_RAW_SQL}),
+s AS ({PROFILE_STRINGS_RAW_SQL}), a AS ({PROFILE_NUMERIC_RAW_SQL})
+SELECT 'rows' AS question, '*' AS column_name, total_rows AS observed FROM d
+UNION ALL SELECT 'duplicates', '*', duplicate_rows FROM d
+UNION ALL SELECT 'null', column_name, null_count FROM n
+UNION ALL SELECT 'blank', column_name, blank_count FROM n
+UNION ALL SELECT 'failed_cast', column_name, failed_cast FROM t
+UNION ALL SELECT 'padded', column_name, padded FROM s
+UNION ALL SELECT 'extra_spellings', column_name, distinct_raw - distinct_folded FROM s
+UNION ALL SELECT 'negative', 'amount', negative FROM a
+UNION ALL SELECT 'zero', 'amount', zero FROM a
+UNION ALL SELECT 'non_finite_text', 'amount', non_finite_text FROM a
+UNION ALL SELECT 'unreadable', 'amount', unreadable FROM a"""
+
+
 def _describe_sql(column: str, source: str) -> str:
     return f"""
 SELECT '{column}' AS column_name, count({column}) AS count,
@@ -102,6 +120,14 @@ def profile_numeric_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_numeric(tables.txn_raw(spark, data_dir))
 
 
+def bronze_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run bronze and silver; return the profile of bronze that was saved
+    before silver was written."""
+    prefix = fresh_prefix(spark, "profile")
+    run_layers(spark, tables.txn_raw(spark, data_dir), prefix, stages=("bronze", "silver"))
+    return spark.table(layer_table(prefix, "silver") + "_profile")
+
+
 def profile_describe_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of cleaned amounts and of order values."""
     silver = clean_transactions(tables.txn_raw(spark, data_dir))

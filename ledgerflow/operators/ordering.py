@@ -21,8 +21,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
-
-
-def asc_nulls_last(cols: Sequence[str]) -> list[Column]:
-    """Ascending sort columns with nulls last."""
-    return [F.col(c).asc_nulls_last() for c in cols]

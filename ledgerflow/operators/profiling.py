@@ -7,6 +7,7 @@ returns a small DataFrame, one row per profiled column where that applies.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,7 +205,33 @@ def amount_quantiles(
     return out.select(group, "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def _answers(profile: DataFrame, questions: Mapping[str, str | Column], column_name: str | Column) -> DataFrame:
+    """One row per row of ``profile`` and question: the value that answers it."""
+    name = F.lit(column_name) if isinstance(column_name, str) else column_name
+    entries = [
+        F.struct(
+            F.lit(question).alias("question"),
+            name.alias("column_name"),
+            (F.col(value) if isinstance(value, str) else value).cast("bigint").alias("observed"),
+        )
+        for question, value in questions.items()
+    ]
+    return _unpivot(profile, entries)
+
+
 def landed_profile(bronze: DataFrame) -> DataFrame:
-    """The profile recorded before cleaning: nulls and blanks per landed column."""
-    landed = [c for c in bronze.columns if not c.startswith("_")]
-    return profile_nulls(bronze, landed)
+    """The profile recorded before cleaning: rows, exact copies, nulls and
+    blanks, values that don't convert, untidy text and invalid amounts, one row
+    per question and landed column (``*`` for questions about whole rows)."""
+    landed = bronze.select(*[c for c in bronze.columns if not c.startswith("_")])
+    per_column = F.col("column_name")
+    extra_spellings = F.col("distinct_raw") - F.col("distinct_folded")
+    amounts = {q: q for q in ("negative", "zero", "non_finite_text", "unreadable")}
+    parts = [
+        _answers(profile_duplicates(landed), {"rows": "total_rows", "duplicates": "duplicate_rows"}, "*"),
+        _answers(profile_nulls(landed), {"null": "null_count", "blank": "blank_count"}, per_column),
+        _answers(profile_types(landed), {"failed_cast": "failed_cast"}, per_column),
+        _answers(profile_strings(landed), {"padded": "padded", "extra_spellings": extra_spellings}, per_column),
+        _answers(profile_numeric(landed), amounts, "amount"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

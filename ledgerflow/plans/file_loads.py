@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.layers import with_audit
-from ledgerflow.session import ensure_checkpoint_dir, session_conf
+from ledgerflow.session import session_conf
 from ledgerflow.sources.catalog import append_by_name, table_exists
 
 FILE_KEY = "source_file"
@@ -38,14 +38,12 @@ def load_new_files(landed: DataFrame, bronze: str, ingested_at: dt.datetime | No
     """Append every landed file not yet loaded into partitioned bronze and
     return how many files were loaded (0 when nothing new landed)."""
     spark = landed.sparkSession
-    ensure_checkpoint_dir(spark)
-    pending = (
-        landed.select(FILE_KEY).distinct().join(loaded_files(spark, bronze), FILE_KEY, "left_anti").checkpoint(eager=True)
-    )
-    count = pending.count()
-    if count == 0:
+    new = landed.select(FILE_KEY).distinct().join(loaded_files(spark, bronze), FILE_KEY, "left_anti")
+    names = [r[FILE_KEY] for r in new.collect()]
+    if not names:
         return 0
-    rows = with_audit(landed.join(pending, FILE_KEY, "left_semi"), ingested_at)
+    # Named outright, the new files are a filter that the scan can use.
+    rows = with_audit(landed.filter(F.col(FILE_KEY).isin(names)), ingested_at)
     # Written per task without a shuffle: a file holding a large share of the
     # rows is spread over many tasks instead of landing in one.
     columns = [c for c in rows.columns if c != FILE_KEY] + [FILE_KEY]
@@ -55,5 +53,6 @@ def load_new_files(landed: DataFrame, bronze: str, ingested_at: dt.datetime | No
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.mode("overwrite").insertInto(bronze)
     when = ingested_at or dt.datetime.now(dt.timezone.utc)
-    append_by_name(pending.withColumn("loaded_at", F.lit(when).cast("timestamp")), load_log_name(bronze))
-    return count
+    loaded = spark.createDataFrame([(name, when) for name in names], f"{FILE_KEY} string, loaded_at timestamp")
+    append_by_name(loaded, load_log_name(bronze))
+    return len(names)

@@ -10,6 +10,8 @@ table), and checks what it wrote before the next stage starts. Tables are
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 from concurrent.futures import ThreadPoolExecutor, wait
 from collections.abc import Callable, Sequence
 
@@ -19,7 +21,16 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import profiling, quality
 from ledgerflow.operators.cleaning import clean_transactions, quarantine_rows
 from ledgerflow.operators.risk import RISK_LABELS, gold_customer_rows, risk_summary
-from ledgerflow.sources.catalog import append_by_name, ensure_schema, replace_table, table_exists
+from ledgerflow.session import session_conf
+from ledgerflow.sources.catalog import (
+    append_by_name,
+    drop_table,
+    ensure_schema,
+    publish,
+    replace_table,
+    stage_table,
+    table_exists,
+)
 
 STAGES = ("bronze", "silver", "gold")
 TABLE = "transactions"
@@ -70,38 +81,46 @@ def build_bronze(
     landed: DataFrame,
     prefix: str,
     ingested_at: dt.datetime | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Land rows unchanged plus audit columns into the bronze table; fail if
     the written table is empty."""
     name = layer_table(prefix, "bronze")
     check = _enforcing(lambda t: quality.not_empty(t, "not_empty:bronze"))
-    return replace_table(with_audit(landed, ingested_at), name, check=check)
+    return replace_table(with_audit(landed, ingested_at), name, fmt, check)
 
 
-def build_silver(spark: SparkSession, prefix: str) -> DataFrame:
+def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet") -> DataFrame:
     """Profile bronze, then clean it into silver and write the rows cleaning
     set aside (with reasons) to ``transactions_quarantine`` beside silver.
 
-    Silver and quarantine both read only bronze, so they are submitted as two
-    concurrent Spark jobs that share the executors; a failure in either is
-    raised once both have finished.
+    Silver and quarantine both read only bronze, so they are written by two
+    concurrent Spark jobs that share the executors. They replace the previous
+    tables together, once both are written and silver is checked.
     """
-    bronze_name = layer_table(prefix, "bronze")
-    silver_name = layer_table(prefix, "silver")
+    bronze_name, silver_name = layer_table(prefix, "bronze"), layer_table(prefix, "silver")
     bronze = spark.table(bronze_name)
-    replace_table(profiling.landed_profile(bronze), f"{silver_name}_profile")
+    replace_table(profiling.landed_profile(bronze), f"{silver_name}_profile", fmt)
     check = _enforcing(lambda t: quality.not_empty(t, "not_empty:silver"))
     with ThreadPoolExecutor(max_workers=2) as pool:
-        silver_job = pool.submit(replace_table, clean_transactions(bronze), silver_name, "parquet", check)
-        quarantine_job = pool.submit(
-            replace_table, quarantine_rows(spark.table(bronze_name)), f"{silver_name}_quarantine"
-        )
-        wait([silver_job, quarantine_job])
-    quarantine_job.result()
-    return silver_job.result()
-
-
-def build_gold(spark: SparkSession, prefix: str) -> DataFrame:
+        jobs = {
+            silver_name: pool.submit(stage_table, clean_transactions(bronze), silver_name, fmt, check),
+            f"{silver_name}_quarantine": pool.submit(
+                stage_table, quarantine_rows(spark.table(bronze_name)), f"{silver_name}_quarantine", fmt
+            ),
+        }
+        wait(jobs.values())
+    errors = [job.exception() for job in jobs.values() if job.exception()]
+    if errors:
+        for job in jobs.values():
+            if not job.exception():
+                drop_table(spark, job.result())
+        raise errors[0]
+    publish(spark, {name: job.result() for name, job in jobs.items()}, fmt)
+    return spark.table(silver_name)
+
+
+def build_gold(spark: SparkSession, prefix: str, fmt: str = "parquet") -> DataFrame:
     """Aggregate silver to one row per customer with a risk label; fail if the
     written table is empty or holds a label outside Low, Medium, High."""
     silver = spark.table(layer_table(prefix, "silver"))
@@ -109,41 +128,35 @@ def build_gold(spark: SparkSession, prefix: str) -> DataFrame:
         lambda t: quality.not_empty(t, "not_empty:gold"),
         lambda t: quality.accepted_values(t, "risk_profile", RISK_LABELS, "accepted:risk_profile"),
     )
-    return replace_table(gold_customer_rows(silver), layer_table(prefix, "gold"), check=check)
+    return replace_table(gold_customer_rows(silver), layer_table(prefix, "gold"), fmt, check)
 
 
-# -- completion log -----------------------------------------------------------
-# A stage is complete for an input when its row in the stage log carries the
-# input's fingerprint. Rows are appended only after the stage's table was
-# swapped in and checked, so a table left half-written by a stop is never
-# taken as complete.
+# -- stage log ----------------------------------------------------------------
+# A stage adds a row without a fingerprint when it starts, and one with the
+# input's fingerprint after its table was checked and put in place. It is
+# complete for an input if its latest row carries that input's fingerprint.
 
 LOG_TABLE = "stage_log"
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A digest identifying a run's input without reading its rows.
-
-    For file-backed input it combines the plan's semantic hash with a digest
-    of every input file's path, size and modification time, computed on the
-    executors from the ``binaryFile`` source (which reads no file contents
-    when only those columns are used), so the cost grows with the number of
-    files, not with the data. Input with no files (rows built in memory) is
-    digested by its content: a count and a sum of row hashes.
+    """A digest naming a run's input, the same in every process.
+
+    It combines the query text with every input file's path, size and
+    modification time, taken on the executors from the ``binaryFile`` source,
+    which reads no contents for these columns. Rows built in memory are
+    digested by their values instead.
     """
-    files = df.inputFiles()
-    if files:
-        listing = df.sparkSession.read.format("binaryFile").load(files)
-        row = listing.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
-        ).first()
-        return f"{df.semanticHash()}:files:{row['n']}:{row['h']}"
-    row = df.agg(
+    spark = df.sparkSession
+    with session_conf(spark, "spark.sql.debug.maxToStringFields", "100000"):
+        query = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+    files = [] if re.search("LogicalRDD|LocalRelation", query) else df.inputFiles()
+    rows = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime") if files else df
+    found = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"rows:{row['n']}:{row['h']}"
+    return hashlib.sha256(f"{query}:{found['n']}:{found['h']}".encode()).hexdigest()
 
 
 def _log_name(prefix: str) -> str:
@@ -155,15 +168,15 @@ def completed_stages(spark: SparkSession, prefix: str, fingerprint: str) -> set[
     name = _log_name(prefix)
     if not table_exists(spark, name):
         return set()
-    last = spark.table(name).groupBy("stage").agg(F.max_by("fingerprint", "completed_at").alias("fingerprint"))
+    last = spark.table(name).groupBy("stage").agg(F.max_by("fingerprint", "logged_at").alias("fingerprint"))
     rows = last.filter(F.col("fingerprint") == fingerprint).collect()
     return {r["stage"] for r in rows if table_exists(spark, layer_table(prefix, r["stage"]))}
 
 
-def _record(spark: SparkSession, prefix: str, stage: str, fingerprint: str) -> None:
+def _record(spark: SparkSession, prefix: str, stage: str, fingerprint: str | None) -> None:
     row = spark.createDataFrame(
         [(stage, fingerprint, dt.datetime.now(dt.timezone.utc))],
-        "stage string, fingerprint string, completed_at timestamp",
+        "stage string, fingerprint string, logged_at timestamp",
     )
     append_by_name(row, _log_name(prefix))
 
@@ -175,6 +188,7 @@ def run_layers(
     stages: Sequence[str] = STAGES,
     resume: bool = False,
     schema_locations: dict[str, str] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame | None:
     """Run the layered job for ``prefix`` and return the risk summary of the
     written gold table (``None`` when ``stages`` stops before gold).
@@ -182,7 +196,9 @@ def run_layers(
     ``stages`` may stop the run early (for example after silver). With
     ``resume``, stages recorded complete for this same input are skipped up
     to the first one that is not; every later stage runs again in order.
-    A failed check raises before any later stage starts.
+    A failed check raises before any later stage starts. ``fmt`` is the format
+    of every layer's tables: ``parquet``, or ``delta`` where it is installed
+    (the quarantine tells rows apart by their number in a Parquet file).
     """
     prefix = checked_prefix(prefix)
     _ensure_layer_schemas(spark, prefix, schema_locations)
@@ -195,12 +211,13 @@ def run_layers(
         if skipping and stage in done:
             continue
         skipping = False
+        _record(spark, prefix, stage, None)
         if stage == "bronze":
-            build_bronze(landed, prefix)
+            build_bronze(landed, prefix, fmt=fmt)
         elif stage == "silver":
-            build_silver(spark, prefix)
+            build_silver(spark, prefix, fmt)
         else:
-            build_gold(spark, prefix)
+            build_gold(spark, prefix, fmt)
         _record(spark, prefix, stage, fingerprint)
     if "gold" not in stages:
         return None

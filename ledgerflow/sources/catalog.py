@@ -9,13 +9,14 @@ check leaves the previous table readable and whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import run_token
 
-# Formats whose overwrite is already atomic; they are replaced in place.
+# Formats whose overwrite is already atomic; checked rows are copied over the
+# table in place, which keeps its history.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 
@@ -42,44 +43,71 @@ def _quoted(schema: str, table: str) -> str:
     return f"`{schema}`.`{table}`"
 
 
+def stage_table(
+    df: DataFrame, name: str, fmt: str = "parquet", check: Callable[[DataFrame], None] | None = None
+) -> str:
+    """Write ``df`` to a new table beside ``name`` and return the new table's
+    name. ``check`` runs on the written rows and raises to abort; the new
+    table is then dropped."""
+    schema, table = split_name(name)
+    staging = f"{schema}.{table}__staging_{run_token()}"
+    df.write.format(fmt).mode("errorifexists").saveAsTable(staging)
+    try:
+        if check is not None:
+            check(df.sparkSession.table(staging))
+    except Exception:
+        drop_table(df.sparkSession, staging)
+        raise
+    return staging
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(*split_name(name))}")
+
+
+def publish(spark: SparkSession, staged: Mapping[str, str], fmt: str = "parquet") -> None:
+    """Put staged tables (values) in place of the tables they are meant for
+    (keys), all of them or none: if one can't be moved, the others are moved
+    back, and the previous tables stay."""
+    if fmt in TRANSACTIONAL_FORMATS:
+        for name, staging in staged.items():
+            spark.table(staging).write.format(fmt).mode("overwrite").saveAsTable(_quoted(*split_name(name)))
+            drop_table(spark, staging)
+        return
+    moved, retired = [], []
+
+    def rename(old: str, new: str) -> None:
+        spark.sql(f"ALTER TABLE {_quoted(*split_name(old))} RENAME TO {_quoted(*split_name(new))}")
+
+    try:
+        for name, staging in staged.items():
+            if table_exists(spark, name):
+                retired.append(f"{name}__retired_{run_token()}")
+                rename(name, retired[-1])
+                moved.append((name, retired[-1]))
+            rename(staging, name)
+            moved.append((staging, name))
+    except Exception:
+        for old, new in reversed(moved):
+            rename(new, old)
+        for staging in staged.values():
+            drop_table(spark, staging)
+        raise
+    for name in retired:
+        drop_table(spark, name)
+
+
 def replace_table(
     df: DataFrame,
     name: str,
     fmt: str = "parquet",
     check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace table ``name`` with the rows of ``df`` as a whole.
-
-    ``check`` runs on the written rows before they become visible and raises
-    to abort; the staging table is then dropped and the old table kept.
-    Returns the table read back.
-    """
+    """Replace table ``name`` with the rows of ``df`` as a whole, once they are
+    written and have passed ``check``. Returns the table read back."""
     spark = df.sparkSession
-    schema, table = split_name(name)
-    target = _quoted(schema, table)
-    if fmt in TRANSACTIONAL_FORMATS:
-        df.write.format(fmt).mode("overwrite").saveAsTable(target)
-        if check is not None:
-            check(spark.table(target))
-        return spark.table(target)
-
-    token = run_token()
-    staging = _quoted(schema, f"{table}__staging_{token}")
-    df.write.format(fmt).mode("errorifexists").saveAsTable(staging)
-    try:
-        if check is not None:
-            check(spark.table(staging))
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        raise
-    if table_exists(spark, f"{schema}.{table}"):
-        retired = _quoted(schema, f"{table}__retired_{token}")
-        spark.sql(f"ALTER TABLE {target} RENAME TO {retired}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-        spark.sql(f"DROP TABLE IF EXISTS {retired}")
-    else:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-    return spark.table(target)
+    publish(spark, {name: stage_table(df, name, fmt, check)}, fmt)
+    return spark.table(name)
 
 
 def append_by_name(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from ledgerflow.__main__ import main, named_jobs
+from ledgerflow.plans.layers import layer_table
+from ledgerflow.session import run_token
+from ledgerflow.sources.csv import write_csv
+from tests.rows import LANDED_SCHEMA, landed
 
 
 def test_every_job_module_function_is_listed(capsys):
@@ -10,3 +14,15 @@ def test_every_job_module_function_is_listed(capsys):
     assert {"risk_summary_report", "customer_360", "stream_dedup_transactions", "silver_merge_upsert"} <= set(jobs)
     assert main(["list"]) == 0
     assert capsys.readouterr().out.split() == sorted(jobs)
+
+
+def test_layers_run_from_csv_to_summary(spark, tmp_path, capsys):
+    rows = [landed("007", " 1 ", merchant='Shop, "Best"\nof all'), landed("8", "2", amount="n/a")]
+    write_csv(spark.createDataFrame(rows, LANDED_SCHEMA), str(tmp_path / "landed"))
+    prefix = f"p_{run_token()}"
+    assert main(["layers", "--csv", str(tmp_path / "landed"), "--prefix", prefix]) == 0
+    assert "risk_profile" in capsys.readouterr().out
+    bronze = spark.table(layer_table(prefix, "bronze"))
+    assert {r["transaction_id"]: r["merchant"] for r in bronze.collect()}["007"] == 'Shop, "Best"\nof all'
+    questions = spark.table(layer_table(prefix, "silver") + "_profile").select("question").distinct().collect()
+    assert {"rows", "duplicates", "null", "failed_cast", "padded", "unreadable"} <= {r[0] for r in questions}

@@ -4,6 +4,8 @@ the quarantine side output against a brute-force count."""
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from collections import Counter
 from decimal import Decimal, InvalidOperation
 
@@ -14,7 +16,7 @@ from ledgerflow.operators.cleaning import quarantine_rows
 from ledgerflow.plans import layers
 from ledgerflow.session import run_token
 from ledgerflow.sources import tables
-from ledgerflow.sources.catalog import ensure_schema, replace_table
+from ledgerflow.sources.catalog import ensure_schema, publish, replace_table, stage_table
 from tests.conftest import data_dir
 from tests.rows import LANDED_SCHEMA, landed
 
@@ -39,7 +41,7 @@ def test_resume_skips_completed_stages(spark):
     summary = layers.run_layers(spark, landed_rows, prefix, resume=True)
     assert _ingested(spark, prefix) == before
     assert summary.count() >= 1
-    log = spark.table(f"{prefix}_bronze.{layers.LOG_TABLE}")
+    log = spark.table(f"{prefix}_bronze.{layers.LOG_TABLE}").filter("fingerprint IS NOT NULL")
     assert sorted(r["stage"] for r in log.collect()) == ["bronze", "gold", "silver"]
     # Different input: nothing counts as complete, so bronze runs again.
     layers.run_layers(spark, landed_rows.limit(100), prefix, resume=True)
@@ -56,6 +58,45 @@ def test_resume_runs_again_after_another_input(spark):
     assert [r["transaction_id"] for r in spark.table(layers.layer_table(prefix, "silver")).collect()] == [1]
 
 
+def test_a_stage_that_was_started_again_is_not_complete(spark, monkeypatch):
+    prefix = _prefix(spark)
+    rows = spark.createDataFrame([landed("1", "1")], LANDED_SCHEMA)
+    layers.run_layers(spark, rows, prefix)
+
+    def stop(*_args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(layers, "build_silver", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            layers.run_layers(spark, rows, prefix)
+    # Gold is whole, but it runs again because silver does.
+    assert layers.completed_stages(spark, prefix, layers.input_fingerprint(rows)) == {"bronze", "gold"}
+
+
+def test_the_fingerprint_is_the_same_in_another_process(spark):
+    folder = data_dir("sf0.001")
+    code = (
+        "from ledgerflow.session import build_session; from ledgerflow.sources.tables import txn_raw; "
+        "from ledgerflow.plans.layers import input_fingerprint; spark = build_session(master='local[1]'); "
+        f"print(input_fingerprint(txn_raw(spark, {folder!r}).filter('amount > 1')))"
+    )
+    other = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, timeout=120)
+    rows = tables.txn_raw(spark, folder)
+    assert other.stdout.split()[-1] == layers.input_fingerprint(rows.filter("amount > 1"))
+    assert other.stdout.split()[-1] != layers.input_fingerprint(rows.filter("amount > 2"))
+
+
+def test_tables_are_published_together_or_not_at_all(spark):
+    schema = f"{_prefix(spark)}_bronze"
+    old, new = spark.range(1), spark.range(2)
+    replace_table(old, f"{schema}.a")
+    with pytest.raises(Exception):
+        publish(spark, {f"{schema}.a": stage_table(new, f"{schema}.a"), f"{schema}.b": f"{schema}.missing"})
+    assert spark.table(f"{schema}.a").count() == 1
+    assert [t.name for t in spark.catalog.listTables(schema)] == ["a"]
+
+
 def test_failed_check_stops_the_run_and_keeps_later_tables(spark):
     prefix = _prefix(spark)
     good = spark.createDataFrame([landed("1", "1")], LANDED_SCHEMA)
