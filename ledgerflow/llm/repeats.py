@@ -53,7 +53,12 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
         first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         place = least[first].astype(int)
         found.append((gram[place].view(np.int64), place + start, first + start, np.r_[first[1:], len(least)] - 1 + start))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 4
+    if not found:
+        return (np.zeros(0, int),) * 4
+    gram, place, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
+    # Strings on both sides of a border between spans may share their anchor, which is one all the same.
+    new = np.r_[True, place[1:] != place[:-1]]
+    return gram[new], place[new], first[new], last[np.r_[new[1:], True]]
 
 
 def blocks(raw: bytes, place: int, first: int, last: int, step: int) -> Iterator[tuple[int, int, int, bytes]]:

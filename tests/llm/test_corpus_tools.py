@@ -117,6 +117,16 @@ def test_repeated_bytes(docs, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in got} == want
 
 
+def test_a_long_text_does_not_repeat_itself(spark):
+    """Longer than two of the spans that are looked at together."""
+    text = random.Random(4).randbytes(600_000).hex()  # made up for the test
+    assert len(text) > 2 * repeats.SPAN
+    places = repeats.anchors(text.encode())[1]
+    assert len(np.unique(places)) == len(places)
+    got = repeats.remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got.n_removed, got.n_spans, bytes(got.kept)) == (0, 0, text.encode())
+
+
 def test_shared_passages_stay_in_one_document(docs, rows):
     out = passages.remove_repeated_passages(docs)
     assert out.columns == [*docs.columns, "cluster_id", "n_removed"]
