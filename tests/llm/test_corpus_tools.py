@@ -205,3 +205,4 @@ def test_pipeline_keeps_clean_documents(spark):
         assert kept.columns == docs.columns
     packed = corpus_pipeline.run(spark, folder).toPandas()
     assert packed.doc_id.nunique() >= 0.8 * docs.count()
+    assert (packed.ids.map(len) == packed.length).all()
