@@ -89,6 +89,42 @@ def test_near_duplicates(docs, rows):
     assert all(got[i].kept and got[i].class_id == i for i in alone)
 
 
+def edited(rng: random.Random, text: str, places: range) -> str:
+    """A copy with a new word at each of ``places``."""
+    word = text.split()
+    for at in places:
+        word[at] = f"edit{rng.randrange(10**9)}"
+    return " ".join(word)
+
+
+def test_copies_with_edits_of_their_own_are_one_group(spark):
+    """Each is like the original, but hardly any is like another."""
+    rng = random.Random(11)
+    original = words(rng, 300)
+    texts = [edited(rng, original, range(rng.randrange(5, 55), 295, 60)) for _ in range(1000)]
+    df = spark.createDataFrame([*enumerate(texts), (1000, original)], "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicates(df).collect()} == {0}
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    """Chains of edits, where no text is like all others."""
+    rng = random.Random(12)
+    texts = []
+    for _ in range(3):
+        texts.append(words(rng, 300))
+        for i in range(25):
+            texts.append(edited(rng, texts[-1 - rng.randrange(min(i + 1, 4))], range(rng.randrange(5, 55), 295, 70)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_dedup.shingle_rarity(df)
+    parts, group = [near_dedup.weighted(t, rarity) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_dedup.similarity(parts[i], parts[j]) >= near_dedup.SIMILAR:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(df).collect()} == dict(enumerate(group))
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7)]
     got = dict(components.connected_components(spark.createDataFrame(chain, "node long, to long")).collect())
