@@ -171,6 +171,30 @@ def test_shared_passages_stay_in_one_document(docs, rows):
     assert all(got[r[0]].text == r[1] for r in rows[2:75] if r[0] != 3)
 
 
+def test_frequent_lines_do_not_hide_a_passage(spark):
+    """Each line of the passage has an earlier document of its own."""
+    rng, texts, want = random.Random(21), [], {}
+    for _ in range(40):
+        lines = [words(rng, 20) for _ in range(3)]
+        texts += [f"{words(rng, 60)} {line} {words(rng, 60)}" for line in lines]
+        texts += [f"{words(rng, 60)} {' '.join(lines)} {words(rng, 60)}" for _ in range(2)]
+        want[len(texts) - 1] = 60
+    got = passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got if r.n_removed} == want
+
+
+def test_a_passage_may_hold_a_line_that_stands_earlier_too():
+    rng = random.Random(22)
+    before, line, after = (words(rng, n).split() for n in (35, 10, 35))
+    passage = before + line + after
+    for change in (None, 3):
+        copy = [w if i != change else "changed" for i, w in enumerate(passage)]
+        ours, theirs = words(rng, 30).split() + copy + words(rng, 30).split(), line + words(rng, 50).split() + passage
+        spans = passages.shared_stretches(*(passages.shingles(passages.words(" ".join(t).encode())[0]) for t in (ours, theirs)))
+        gone = {i for first, stop in spans for i in range(first, stop)}
+        assert gone >= set(range(30 + (change or -1) + 1, 110)) and gone <= set(range(30, 110))
+
+
 def test_encoding_equals_the_library(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, rng = Tokenizer.from_file(path), random.Random(3)
