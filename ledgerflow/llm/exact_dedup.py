@@ -5,11 +5,11 @@ a bucket: it starts with one bucket and doubles, a bit more each time, while a
 bucket holds more texts than it should. The index itself has one entry for each
 different text. Entries are made by grouping on hash and the text's own bytes,
 and documents find theirs by a join on hash and digest; the directory decides
-only in which file of the index an entry is stored. Texts whose hashes
-collide are compared byte by byte and form a chain of separate entries. Copies are combined before they are shuffled, which makes
-a text with very many copies no larger than any other. The index is kept in the
-cluster's shared checkpoint folder, a bucket in one file, and each document
-then looks up its entry.
+only in which file of the index an entry is stored. Texts whose hashes collide
+are compared byte by byte and form a chain of separate entries. Copies are
+combined before they are shuffled, which makes a text with very many copies no
+larger than any other. The index is kept in the cluster's shared checkpoint
+folder, a bucket in one file.
 """
 
 from __future__ import annotations
