@@ -19,6 +19,9 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+GROUPED = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\z"
+
 AMOUNT_TYPE = "decimal(18,2)"
 
 
@@ -41,3 +44,15 @@ def parse_amount(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
     """
     t = strip_ws(c)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(type_))
+
+
+def parse_day_first_or_iso_date(c: Column | str) -> Column:
+    """Like ``parse_iso_date``, and ``DD/MM/YYYY`` too."""
+    return parse_iso_date(F.regexp_replace(strip_ws(c), DAY_FIRST, "$3-$2-$1"))
+
+
+def parse_written_amount(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
+    """Like ``parse_amount``, but one leading pound sign and commas between
+    groups of three digits are ignored: '£1,234.56'."""
+    t = F.regexp_replace(strip_ws(c), "^£", "")
+    return parse_amount(F.when(t.rlike(GROUPED), F.replace(t, F.lit(","), F.lit(""))).otherwise(t), type_)

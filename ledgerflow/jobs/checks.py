@@ -13,7 +13,6 @@ from ledgerflow.jobs import exercises, sqlparts
 from ledgerflow.operators import quality, relational
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.risk import RISK_LABELS, gold_customer_rows
-from ledgerflow.session import run_token
 from ledgerflow.sources import tables
 
 
@@ -137,9 +136,7 @@ def check_vat_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_tables_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status counts from SQL text and from table operations are equal."""
     customers = tables.customers(spark, data_dir)
-    view = f"customers_{run_token()}"
-    customers.createOrReplaceTempView(view)
-    by_sql = spark.sql(exercises.STATUS_COUNTS_SQL.replace("FROM customers", f"FROM {view}"))
+    by_sql = spark.sql(exercises.STATUS_COUNTS_SQL.replace("FROM customers", "FROM {customers}"), customers=customers)
     by_ops = customers.groupBy("status").agg(
         F.count(F.lit(1)).alias("customer_count"), F.count_distinct("id").alias("unique_customers")
     )

@@ -224,6 +224,8 @@ def table_ctas_copy(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     else:
         raise RuntimeError(f"creating {target} twice did not fail")
+    finally:
+        spark.catalog.dropTempView(view)
     quality.enforce(quality.tables_equal(spark.sql(f"SELECT * FROM {target}"), spark.table(target)))
     return created
 
@@ -280,8 +282,7 @@ def sql_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a SQL text query over the registered customer table, after
     checking it equals the same query built from table operations."""
     customers = tables.customers(spark, data_dir)
-    customers.createOrReplaceTempView("customers")
-    by_sql = spark.sql(STATUS_SINCE_2020_SQL)
+    by_sql = spark.sql(STATUS_SINCE_2020_SQL.replace("FROM customers", "FROM {customers}"), customers=customers)
     by_ops = (
         customers.filter(F.col("created_date") >= F.lit("2020-01-01").cast("date"))
         .groupBy("status")

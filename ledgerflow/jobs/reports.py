@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.jobs import sqlparts
 from ledgerflow.jobs.exercises import ORDERS_ENRICHED_SQL
 from ledgerflow.jobs.workspace import fresh_schema
-from ledgerflow.operators import dimension, history, reports
+from ledgerflow.operators import currency, dimension, history, reports
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.relational import enrich_orders
 from ledgerflow.operators.risk import gold_customer_rows
@@ -34,6 +34,28 @@ SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
        count(*) FILTER (WHERE transaction_type = 'error') AS failed_count
 FROM silver WHERE transaction_date IS NOT NULL GROUP BY ALL"""
 )
+_IN_POUNDS = f"""
+, rates AS (
+  SELECT upper({sqlparts.strip('currency')}) AS currency, rate_date, rate_to_gbp FROM fx_rates
+  WHERE {sqlparts.strip('currency')} <> '' AND rate_date IS NOT NULL AND rate_to_gbp > 0
+  QUALIFY row_number() OVER (PARTITION BY upper({sqlparts.strip('currency')}), rate_date ORDER BY published_at DESC NULLS LAST, rate_id DESC) = 1),
+in_pounds AS (
+  SELECT transaction_id, customer_id, transaction_date, transaction_type, s.currency, amount,
+         CASE WHEN s.currency <> 'GBP' THEN r.rate_date END AS rate_date,
+         CAST(CASE WHEN s.currency = 'GBP' THEN amount ELSE round(amount * rate_to_gbp, 2) END AS DECIMAL(28,2)) AS amount_gbp
+  FROM silver s ASOF LEFT JOIN rates r ON s.currency = r.currency AND s.transaction_date >= r.rate_date)"""
+SILVER_AMOUNTS_GBP_SQL = sqlparts.with_silver(f"{_IN_POUNDS} SELECT * FROM in_pounds")
+CUSTOMER_MONTHLY_CASH_FLOW_SQL = sqlparts.with_silver(
+    f"""{_IN_POUNDS}, months AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         coalesce(sum(amount_gbp) FILTER (WHERE direction = 'credit'), 0) AS money_in,
+         coalesce(sum(amount_gbp) FILTER (WHERE direction = 'debit'), 0) AS money_out,
+         count(*) FILTER (WHERE direction IN ('credit', 'debit') AND amount_gbp IS NULL) AS unvalued_count
+  FROM in_pounds LEFT JOIN txn_types ON transaction_type = type_code WHERE transaction_date IS NOT NULL GROUP BY ALL)
+SELECT customer_id, month, money_in, money_out, money_in - money_out AS net_flow,
+       sum(money_in - money_out) OVER (PARTITION BY customer_id ORDER BY month) AS running_net, unvalued_count
+FROM months"""
+)
 DAILY_TYPE_TOTALS_SQL = sqlparts.with_silver(
     """
 SELECT transaction_date, transaction_type, count(*) AS txn_count, count(amount) AS valued_count,
@@ -288,3 +310,15 @@ def tier_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows landing late, and how late, per landed file."""
     return reports.late_arrival_by_file(tables.txn_raw(spark, data_dir))
+
+
+def silver_amounts_gbp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned transaction with its amount in pounds, at the rate of its day."""
+    columns = ["transaction_id", "customer_id", "transaction_date", "transaction_type", "currency", "amount"]
+    return currency.amounts_in_pounds(_silver(spark, data_dir).select(*columns), tables.fx_rates(spark, data_dir))
+
+
+def customer_monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money in, money out and the running net per customer and month, in
+    pounds, to judge whether a customer can afford credit."""
+    return currency.monthly_cash_flow(silver_amounts_gbp(spark, data_dir), tables.txn_types(spark, data_dir))

@@ -6,7 +6,8 @@ Each step is a separate transform so a team can pick its own policy;
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,85 +150,95 @@ def flag_negative(df: DataFrame, column: str = "amount", action: str = "flag") -
     raise ValueError(f"unknown action {action!r}")
 
 
-def silver_values(prefix: str = "") -> dict[str, Column]:
-    """Silver's per-row values computed from landed columns, named
-    ``prefix + column``: ids, date and amount parsed; every text field trimmed;
-    type and channel lower-cased, currency upper-cased; blank becomes null."""
-    values = {
-        "transaction_id": parse_whole_number("transaction_id"),
-        "customer_id": parse_whole_number("customer_id"),
-        "transaction_date": parse_iso_date("transaction_date"),
-        "amount": parse_amount("amount"),
-        "transaction_type": tidy("transaction_type", "lower", collapse=False),
-        "channel": tidy("channel", "lower", collapse=False),
-        "currency": tidy("currency", "upper", collapse=False),
-        "merchant": tidy("merchant", None, collapse=False),
-        "landed_at": F.col("landed_at"),
+@dataclass(frozen=True)
+class CleaningPolicy:
+    """What a team decides about cleaning; the defaults are the silver policy.
+
+    ``readings`` names, for a landed column, the function that reads its value
+    from the text. Rows are dropped if a ``required`` column is null, or if one
+    of the SQL conditions in ``drop`` is true for their cleaned values; its key
+    is the reason the row is set aside with. ``fills`` replace nulls, after one
+    row per transaction was chosen.
+    """
+
+    readings: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    required: Sequence[str] = ("transaction_id", "customer_id")
+    drop: Mapping[str, str] = field(default_factory=lambda: {"negative_amount": "amount < 0"})
+    fills: Mapping[str, object] = field(default_factory=lambda: {"transaction_type": UNKNOWN_TYPE})
+
+
+SILVER_POLICY = CleaningPolicy()
+
+
+def silver_values(policy: CleaningPolicy = SILVER_POLICY) -> dict[str, Column]:
+    """Silver's per-row values computed from landed columns: ids, date and
+    amount parsed; every text field trimmed; type and channel lower-cased,
+    currency upper-cased; blank becomes null."""
+    readings = {
+        "transaction_id": parse_whole_number,
+        "customer_id": parse_whole_number,
+        "transaction_date": parse_iso_date,
+        "amount": parse_amount,
+        "transaction_type": lambda c: tidy(c, "lower", collapse=False),
+        "channel": lambda c: tidy(c, "lower", collapse=False),
+        "currency": lambda c: tidy(c, "upper", collapse=False),
+        "merchant": lambda c: tidy(c, None, collapse=False),
+        "landed_at": F.col,
     }
-    return {prefix + k: v for k, v in values.items()}
+    return {c: read(c) for c, read in (readings | dict(policy.readings)).items()}
 
 
-def silver_order(prefix: str = "") -> list[Column]:
+def silver_order() -> list[Column]:
     """Survivor order among valid rows of one transaction id: latest landing,
     then latest date, larger amount, then the smallest customer id, type,
     channel, currency and merchant; nulls last throughout."""
-
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
     return [
-        c("landed_at").desc_nulls_last(),
-        c("transaction_date").desc_nulls_last(),
-        c("amount").desc_nulls_last(),
-        *[c(n).asc_nulls_last() for n in ("customer_id", "transaction_type", "channel", "currency", "merchant")],
+        *[F.col(c).desc_nulls_last() for c in ("landed_at", "transaction_date", "amount")],
+        *[F.col(c).asc_nulls_last() for c in ("customer_id", "transaction_type", "channel", "currency", "merchant")],
     ]
 
 
-def is_valid_row(prefix: str = "") -> Column:
-    """A parsed row is valid when it has both ids and a non-negative (or missing) amount."""
-    return (
-        F.col(prefix + "transaction_id").isNotNull()
-        & F.col(prefix + "customer_id").isNotNull()
-        & F.coalesce(F.col(prefix + "amount") >= 0, F.lit(True))
-    )
+def reject_reason(policy: CleaningPolicy = SILVER_POLICY) -> Column:
+    """Why a parsed row cannot enter silver, the first reason that applies, or
+    null for a valid row. A condition that is null doesn't apply."""
+    reasons = [F.when(F.col(c).isNull(), f"missing_{c}") for c in policy.required]
+    return F.coalesce(*reasons, *[F.when(F.expr(cond), reason) for reason, cond in policy.drop.items()], F.lit(None).cast("string"))
 
 
-def reject_reason(prefix: str = "") -> Column:
-    """Why a parsed row cannot enter silver, or null for a valid row."""
-    return (
-        F.when(F.col(prefix + "transaction_id").isNull(), "missing_transaction_id")
-        .when(F.col(prefix + "customer_id").isNull(), "missing_customer_id")
-        .when(F.col(prefix + "amount") < 0, "negative_amount")
-    )
+def is_valid_row(policy: CleaningPolicy = SILVER_POLICY) -> Column:
+    """By default: a parsed row with both ids and a non-negative (or missing) amount."""
+    valid = F.lit(True)
+    for c in policy.required:
+        valid &= F.col(c).isNotNull()
+    for cond in policy.drop.values():
+        valid &= ~F.coalesce(F.expr(cond), F.lit(False))
+    return valid
 
 
-def silver_candidates(bronze: DataFrame) -> DataFrame:
+def silver_candidates(bronze: DataFrame, policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
     """Parsed, standardised, valid rows, before one survives per id."""
-    return bronze.select(*[v.alias(k) for k, v in silver_values().items()]).filter(is_valid_row())
+    return bronze.select(*[v.alias(k) for k, v in silver_values(policy).items()]).filter(is_valid_row(policy))
 
 
-def finish_silver(df: DataFrame) -> DataFrame:
-    """Flag missing amount and date, then fill a missing type with 'unknown'."""
-    return (
-        df.transform(flag_missing)
-        .withColumn("transaction_type", F.coalesce("transaction_type", F.lit(UNKNOWN_TYPE)))
-        .select(*SILVER_COLUMNS)
-    )
+def finish_silver(df: DataFrame, policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
+    """Flag missing amount and date, then fill nulls (by default a missing type
+    with 'unknown')."""
+    return df.transform(flag_missing).transform(impute_missing, policy.fills).select(*SILVER_COLUMNS)
 
 
-def clean_transactions(bronze: DataFrame) -> DataFrame:
+def clean_transactions(bronze: DataFrame, policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
     """The silver policy: one typed, standardised row per transaction id.
 
     Order of steps: standardise and parse, drop rows without ids or with a
     negative amount, keep the survivor per id (``silver_order``), flag missing
     amount and date, and only then fill a missing type, so flags and ranking
-    see the real nulls.
+    see the real nulls. ``policy`` replaces what is read, dropped and filled.
     """
-    survivors = first_per_key(silver_candidates(bronze), ["transaction_id"], silver_order())
-    return finish_silver(survivors)
+    survivors = first_per_key(silver_candidates(bronze, policy), ["transaction_id"], silver_order())
+    return finish_silver(survivors, policy)
 
 
-def quarantine_rows(bronze: DataFrame) -> DataFrame:
+def quarantine_rows(bronze: DataFrame, policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
     """Every landed row that does not become the silver row of its
     transaction, unchanged, with ``reject_reason``.
 
@@ -237,22 +248,16 @@ def quarantine_rows(bronze: DataFrame) -> DataFrame:
     identity, whose keys are unique and so spread evenly.
     """
     ident = ["__file", "__row"]
-    p = "__p_"
     rows = bronze.select(
-        *LANDED_COLUMNS,
+        F.struct(*LANDED_COLUMNS).alias("__landed"),
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
-    ).withColumns(silver_values(p))
-    survivors = first_per_key(
-        rows.filter(is_valid_row(p)),
-        [p + "transaction_id"],
-        silver_order(p) + [F.col(c).asc() for c in ident],
-    ).select(*ident)
-    return (
-        rows.join(survivors, ident, "left_anti")
-        .withColumn("reject_reason", F.coalesce(reject_reason(p), F.lit("superseded")))
-        .select(*LANDED_COLUMNS, "reject_reason")
+        *[v.alias(k) for k, v in silver_values(policy).items()],
     )
+    order = silver_order() + [F.col(c).asc() for c in ident]
+    survivors = first_per_key(rows.filter(is_valid_row(policy)), ["transaction_id"], order).select(*ident)
+    rejected = rows.withColumn("reject_reason", F.coalesce(reject_reason(policy), F.lit("superseded")))
+    return rejected.join(survivors, ident, "left_anti").select("__landed.*", "reject_reason")
 
 
 def standardise_customers(df: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import half_up_mean
+from ledgerflow.operators.cleaning import silver_candidates, silver_order
+from ledgerflow.operators.ordering import first_per_key
 
 FAILED_TYPE = "error"
 RISK_LABELS = ["Low", "Medium", "High"]
@@ -26,7 +29,7 @@ GOLD_COLUMNS = [
 
 def customer_metrics(
     silver: DataFrame,
-    key: str = "customer_id",
+    key: str | list[str] = "customer_id",
     amount: str = "amount",
     failed: Column | None = None,
 ) -> DataFrame:
@@ -57,37 +60,98 @@ def share_at_least(part: str, whole: str, percent: int) -> Column:
     return F.col(part) * 100 >= F.col(whole) * percent
 
 
-# Default credit-risk rules, first match wins: many failed transactions or
-# many transactions without an amount make a customer High, a moderate share
-# of failures Medium; everyone else is Low.
-def default_risk_rules() -> list[tuple[Column, str]]:
-    """The default ordered (condition, label) rules."""
-    missing = (F.col("transaction_count") - F.col("valued_count")) * 100 >= F.col("transaction_count") * 10
+#: Shares, in percent, from which a customer is High or Medium: failed
+#: transactions for both, and transactions without an amount for High.
+HIGH_PCT, MEDIUM_PCT, MISSING_PCT = 25, 18, 10
+
+#: A condition on gold's columns, as a column or as SQL text, and its label.
+RiskRules = Sequence[tuple[Column | str, str]]
+
+
+def many_missing() -> Column:
+    """Many of a customer's transactions lack an amount."""
+    return (F.col("transaction_count") - F.col("valued_count")) * 100 >= F.col("transaction_count") * MISSING_PCT
+
+
+def default_risk_rules() -> RiskRules:
+    """Many failed transactions or many without an amount make a customer High,
+    a moderate share of failures Medium; everyone else is Low."""
     return [
-        (share_at_least("failed_count", "transaction_count", 25) | missing, "High"),
-        (share_at_least("failed_count", "transaction_count", 18), "Medium"),
+        (share_at_least("failed_count", "transaction_count", HIGH_PCT) | many_missing(), "High"),
+        (share_at_least("failed_count", "transaction_count", MEDIUM_PCT), "Medium"),
     ]
 
 
 def with_risk_profile(
     metrics: DataFrame,
-    rules: Sequence[tuple[Column, str]] | None = None,
+    rules: RiskRules | None = None,
     default: str = DEFAULT_RISK,
     column: str = "risk_profile",
 ) -> DataFrame:
     """Label each row by ordered ``(condition, label)`` rules; the first true
     condition wins, and a row no rule matches (or whose conditions are null)
     gets ``default``, so the label is never null."""
-    rules = default_risk_rules() if rules is None else list(rules)
+    rules = default_risk_rules() if rules is None else rules
     label = F.lit(default)
-    for cond, value in reversed(rules):
+    for cond, value in reversed(list(rules)):
+        cond = F.expr(cond) if isinstance(cond, str) else cond
         label = F.when(F.coalesce(cond, F.lit(False)), value).otherwise(label)
     return metrics.withColumn(column, label)
 
 
-def gold_customer_rows(silver: DataFrame) -> DataFrame:
+def gold_customer_rows(silver: DataFrame, rules: RiskRules | None = None) -> DataFrame:
     """Silver transactions to the gold table's rows: metrics plus risk label."""
-    return customer_metrics(silver).transform(with_risk_profile).select(*GOLD_COLUMNS)
+    return customer_metrics(silver).transform(with_risk_profile, rules).select(*GOLD_COLUMNS)
+
+
+def threshold_comparison(gold: DataFrame, most: int = 50) -> DataFrame:
+    """How many customers each choice of failure thresholds labels High, Medium
+    and Low: a row for each ``1 <= medium_pct < high_pct <= most``.
+
+    A whole percentage is reached exactly if the rounded-down share reaches it,
+    so customers are first counted per percent; the thresholds are then looked
+    up in these counts. Customers without many amounts stay High.
+    """
+    percent = F.when(many_missing(), most + 1).otherwise(F.least(F.expr("failed_count * 100 div transaction_count"), F.lit(most)))
+    counted = gold.groupBy(percent.alias("percent")).agg(F.count("*").alias("n"))
+    reached = [F.coalesce(F.sum(F.when(F.col("percent") >= p, F.col("n"))), F.lit(0)) for p in range(most + 1)]
+    pairs = (
+        counted.agg(F.array(*reached).alias("reached"))  # by percent, from 0: all customers
+        .select("reached", F.explode(F.sequence(F.lit(2), F.lit(most))).alias("high_pct"))
+        .select("reached", "high_pct", F.explode(F.sequence(F.lit(1), F.col("high_pct") - 1)).alias("medium_pct"))
+    )
+
+    def at(percent: Column) -> Column:
+        return F.get("reached", percent)
+
+    high, medium = at(F.col("high_pct")), at(F.col("medium_pct"))
+    return pairs.select(
+        "high_pct", "medium_pct", high.alias("high_count"), (medium - high).alias("medium_count"), (at(F.lit(0)) - medium).alias("low_count")
+    )
+
+
+def label_changes(landed: DataFrame, earlier: dt.datetime) -> DataFrame:
+    """Customers whose risk label differs between a run at the time ``earlier``
+    and one over everything landed since, with labels and transaction counts.
+
+    Both runs are worked out together. Of each transaction, the best row landed
+    before that time and the best later one are kept, which takes one row of
+    each per task before the shuffle; the earlier run sees the first, the
+    latest run the better of the two. Customers in only one run have nulls for
+    the other.
+    """
+    before = F.coalesce(F.col("landed_at") < F.lit(str(earlier)).cast(landed.schema["landed_at"].dataType), F.lit(False))
+    best = first_per_key(silver_candidates(landed).withColumn("_before", before), ["transaction_id", "_before"], silver_order())
+    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*silver_order()))
+    runs = F.array(F.when(F.col("_before"), "old"), F.when(F.col("_rank") == 1, "new"))
+    seen = best.withColumn("_rank", rank).withColumn("_run", F.explode(F.array_compact(runs)))
+    gold = customer_metrics(seen, ["_run", "customer_id"]).transform(with_risk_profile)
+
+    def of(run: str, column: str) -> Column:
+        return F.max(F.when(F.col("_run") == run, F.col(column))).alias(f"{run}_{column}")
+
+    both = gold.groupBy("customer_id").agg(*[of(run, c) for c in ("risk_profile", "transaction_count") for run in ("old", "new")])
+    return both.filter(~F.col("old_risk_profile").eqNullSafe(F.col("new_risk_profile")))
 
 
 def risk_summary(gold: DataFrame) -> DataFrame:

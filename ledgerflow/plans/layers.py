@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import profiling, quality
-from ledgerflow.operators.cleaning import clean_transactions, quarantine_rows
-from ledgerflow.operators.risk import RISK_LABELS, gold_customer_rows, risk_summary
+from ledgerflow.operators.cleaning import (
+    SILVER_POLICY,
+    CleaningPolicy,
+    clean_transactions,
+    is_valid_row,
+    quarantine_rows,
+    silver_values,
+)
+from ledgerflow.operators.risk import RISK_LABELS, RiskRules, gold_customer_rows, risk_summary
 from ledgerflow.session import session_conf
 from ledgerflow.sources.catalog import (
     append_by_name,
@@ -90,7 +97,7 @@ def build_bronze(
     return replace_table(with_audit(landed, ingested_at), name, fmt, check)
 
 
-def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet") -> DataFrame:
+def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet", policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
     """Profile bronze, then clean it into silver and write the rows cleaning
     set aside (with reasons) to ``transactions_quarantine`` beside silver.
 
@@ -104,9 +111,9 @@ def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet") -> Data
     check = _enforcing(lambda t: quality.not_empty(t, "not_empty:silver"))
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = {
-            silver_name: pool.submit(stage_table, clean_transactions(bronze), silver_name, fmt, check),
+            silver_name: pool.submit(stage_table, clean_transactions(bronze, policy), silver_name, fmt, check),
             f"{silver_name}_quarantine": pool.submit(
-                stage_table, quarantine_rows(spark.table(bronze_name)), f"{silver_name}_quarantine", fmt
+                stage_table, quarantine_rows(spark.table(bronze_name), policy), f"{silver_name}_quarantine", fmt
             ),
         }
         wait(jobs.values())
@@ -120,15 +127,16 @@ def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet") -> Data
     return spark.table(silver_name)
 
 
-def build_gold(spark: SparkSession, prefix: str, fmt: str = "parquet") -> DataFrame:
-    """Aggregate silver to one row per customer with a risk label; fail if the
+def build_gold(spark: SparkSession, prefix: str, fmt: str = "parquet", rules: RiskRules | None = None) -> DataFrame:
+    """Aggregate silver to one row per customer with a risk label, by the
+    default rules or those of the caller; fail if the
     written table is empty or holds a label outside Low, Medium, High."""
     silver = spark.table(layer_table(prefix, "silver"))
     check = _enforcing(
         lambda t: quality.not_empty(t, "not_empty:gold"),
         lambda t: quality.accepted_values(t, "risk_profile", RISK_LABELS, "accepted:risk_profile"),
     )
-    return replace_table(gold_customer_rows(silver), layer_table(prefix, "gold"), fmt, check)
+    return replace_table(gold_customer_rows(silver, rules), layer_table(prefix, "gold"), fmt, check)
 
 
 # -- stage log ----------------------------------------------------------------
@@ -159,6 +167,15 @@ def input_fingerprint(df: DataFrame) -> str:
     return hashlib.sha256(f"{query}:{found['n']}:{found['h']}".encode()).hexdigest()
 
 
+def _decisions(policy: CleaningPolicy, rules: RiskRules | None) -> str:
+    """What tells a run with the caller's own policy or rules from others;
+    empty for the defaults."""
+    if policy == SILVER_POLICY and rules is None:
+        return ""
+    said = [silver_values(policy), is_valid_row(policy), dict(policy.fills), rules]
+    return ":" + hashlib.sha256(repr(said).encode()).hexdigest()
+
+
 def _log_name(prefix: str) -> str:
     return f"{checked_prefix(prefix)}_bronze.{LOG_TABLE}"
 
@@ -189,6 +206,8 @@ def run_layers(
     resume: bool = False,
     schema_locations: dict[str, str] | None = None,
     fmt: str = "parquet",
+    policy: CleaningPolicy = SILVER_POLICY,
+    rules: RiskRules | None = None,
 ) -> DataFrame | None:
     """Run the layered job for ``prefix`` and return the risk summary of the
     written gold table (``None`` when ``stages`` stops before gold).
@@ -196,13 +215,15 @@ def run_layers(
     ``stages`` may stop the run early (for example after silver). With
     ``resume``, stages recorded complete for this same input are skipped up
     to the first one that is not; every later stage runs again in order.
-    A failed check raises before any later stage starts. ``fmt`` is the format
-    of every layer's tables: ``parquet``, or ``delta`` where it is installed
-    (the quarantine tells rows apart by their number in a Parquet file).
+    A failed check raises before any later stage starts. ``policy`` and
+    ``rules`` replace the cleaning policy and the risk rules; a resumed run
+    starts over if they changed. ``fmt`` is the format of every layer's tables:
+    ``parquet``, or ``delta`` where it is installed (the quarantine tells rows
+    apart by their number in a Parquet file).
     """
     prefix = checked_prefix(prefix)
     _ensure_layer_schemas(spark, prefix, schema_locations)
-    fingerprint = input_fingerprint(landed)
+    fingerprint = input_fingerprint(landed) + _decisions(policy, rules)
     done = completed_stages(spark, prefix, fingerprint) if resume else set()
     skipping = True
     for stage in STAGES:
@@ -215,9 +236,9 @@ def run_layers(
         if stage == "bronze":
             build_bronze(landed, prefix, fmt=fmt)
         elif stage == "silver":
-            build_silver(spark, prefix, fmt)
+            build_silver(spark, prefix, fmt, policy)
         else:
-            build_gold(spark, prefix, fmt)
+            build_gold(spark, prefix, fmt, rules)
         _record(spark, prefix, stage, fingerprint)
     if "gold" not in stages:
         return None

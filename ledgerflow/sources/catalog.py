@@ -65,6 +65,15 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(*split_name(name))}")
 
 
+def drop_leftovers(spark: SparkSession, name: str) -> None:
+    """Drop the staged and retired versions of a table that a killed process
+    left behind. Nothing else may be writing the table."""
+    schema, table = split_name(name)
+    for found in spark.sql(f"SHOW TABLES IN `{schema}` LIKE '{table}__*'").collect():
+        if found["tableName"].startswith((f"{table}__staging_", f"{table}__retired_")) and not found["isTemporary"]:
+            drop_table(spark, f"{schema}.{found['tableName']}")
+
+
 def publish(spark: SparkSession, staged: Mapping[str, str], fmt: str = "parquet") -> None:
     """Put staged tables (values) in place of the tables they are meant for
     (keys), all of them or none: if one can't be moved, the others are moved

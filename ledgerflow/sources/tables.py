@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables this library reads: raw transactions as landed, the customer master,
-# customer orders and the catalogue of canonical transaction types.
-INPUT_TABLES = ("txn_raw", "customers", "customer_orders", "txn_types")
+# customer orders, the catalogue of canonical transaction types, and exchange rates.
+INPUT_TABLES = ("txn_raw", "customers", "customer_orders", "txn_types", "fx_rates")
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -21,12 +21,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read one input table as a stream: the file source watches ``data_dir``
-    and picks up the table's files as they land, at most ``files_per_batch``
-    in one micro-batch."""
-    stream = spark.readStream.schema(read_input(spark, data_dir, name).schema)
-    options = {"pathGlobFilter": f"{name}.parquet", "maxFilesPerTrigger": files_per_batch}
-    return stream.options(**options).parquet(data_dir)
+    """Read one input table as a stream that picks up files as they land, at
+    most ``files_per_batch`` in one micro-batch. The table may be a single file
+    or a folder of files."""
+    stream = spark.readStream.schema(read_input(spark, data_dir, name).schema).option("maxFilesPerTrigger", files_per_batch)
+    path = input_path(data_dir, name)
+    # Spark streams from a single file only if it is named by a pattern; this one matches nothing else.
+    return stream.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,8 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of canonical transaction types."""
     return read_input(spark, data_dir, "txn_types")
+
+
+def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published exchange rates to pounds, corrections included."""
+    return read_input(spark, data_dir, "fx_rates")

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ("txn_raw", "customers", "customer_orders", "txn_types")
+INPUT_TABLES = ("txn_raw", "customers", "customer_orders", "txn_types", "fx_rates")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

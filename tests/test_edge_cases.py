@@ -229,6 +229,7 @@ def test_append_matches_by_name_and_ctas_refuses_existing(spark, schema):
     create_table_as(spark, f"{schema}.copy", "SELECT * FROM ctas_src")
     with pytest.raises(Exception):
         create_table_as(spark, f"{schema}.copy", "SELECT * FROM ctas_src")
+    spark.catalog.dropTempView("ctas_src")
     assert spark.table(f"{schema}.copy").count() == 1
 
 

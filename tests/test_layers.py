@@ -94,7 +94,7 @@ def test_tables_are_published_together_or_not_at_all(spark):
     with pytest.raises(Exception):
         publish(spark, {f"{schema}.a": stage_table(new, f"{schema}.a"), f"{schema}.b": f"{schema}.missing"})
     assert spark.table(f"{schema}.a").count() == 1
-    assert [t.name for t in spark.catalog.listTables(schema)] == ["a"]
+    assert [t.name for t in spark.catalog.listTables(schema) if not t.isTemporary] == ["a"]
 
 
 def test_failed_check_stops_the_run_and_keeps_later_tables(spark):

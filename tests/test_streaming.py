@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerflow.jobs import streaming
 from ledgerflow.operators.cleaning import LANDED_COLUMNS
 from ledgerflow.plans.file_loads import load_log_name, load_new_files
 from ledgerflow.session import run_token
+from ledgerflow.sources import tables
 from ledgerflow.sources.catalog import ensure_schema
 from ledgerflow.streaming import daily_totals, dedup, ingest
 from tests.rows import LANDED_SCHEMA, landed
@@ -63,6 +65,16 @@ def test_bronze_stream_is_exactly_once_across_restarts(spark, place):
     assert out.select("_ingested_at").distinct().count() >= 2
 
 
+@pytest.mark.parametrize("job", [streaming.bronze_stream_ingest, streaming.stream_dedup_transactions, streaming.stream_daily_type_totals])
+def test_streams_read_a_table_of_one_file_or_of_many(spark, small_dir, tmp_path, job):
+    rows = tables.txn_raw(spark, small_dir)
+    rows.repartition(3).write.parquet(f"{tmp_path}/txn_raw.parquet")
+    _land(str(tmp_path), "txn_raw.parquets", [landed("1", "1")])  # another table
+    one, many = (job(spark, d).drop("_ingested_at") for d in (small_dir, str(tmp_path)))
+    assert one.count() > 0
+    assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
 def test_dedup_emits_first_arrival_once(spark, place):
     landing, checkpoints, schema = place
     table = f"{schema}.first"
