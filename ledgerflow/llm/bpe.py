@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import documents
 
-#: Words, and runs of words and signs, whose ids a Python worker keeps (at most some 400 MB).
-WORDS, RUNS = 1_500_000, 600_000
+#: Words, and runs of words and signs, whose ids a Python worker keeps (at most some 170 MB). An executor has a worker for each core.
+WORDS, RUNS = 600_000, 250_000
 #: Words of more byte letters are merged one by one.
 LONG = 60
 NEVER = np.iinfo(np.int64).max

@@ -25,6 +25,8 @@ from ledgerflow.llm.corpus import cut, documents
 
 #: Pieces of one length that one task numbers.
 NUMBERED = 20_000
+#: Tokens, padding included, that a task hands on at once.
+TOKENS = 2_000_000
 PLAN = "length long, first long, n long, per_window long, first_sequence long, used long"
 
 
@@ -105,15 +107,24 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 204
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = word_bpe(held.value, speculate=False)
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
+            return out if ids else out.drop(columns="ids")
+
         for b in batches:
-            rows = []
+            rows: list[tuple] = []
+            held_tokens = 0
             for doc_id, found in zip(b["doc_id"].array, bpe.encode(b["text"]), strict=True):
                 found += end
                 for at in range(0, len(found), 4 * size):
                     piece = found[at : at + 4 * size]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(found) // 4, np.frombuffer(piece, "<i4") if ids else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-            yield out.astype({"doc_id": "Int64"}) if ids else out.astype({"doc_id": "Int64"}).drop(columns="ids")
+                    held_tokens += size
+                    if held_tokens >= TOKENS:
+                        yield table(rows)
+                        rows, held_tokens = [], 0
+            yield table(rows)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, schema)
