@@ -266,3 +266,29 @@ def test_pipeline_keeps_clean_documents(spark):
     packed = corpus_pipeline.run(spark, folder).toPandas()
     assert packed.doc_id.nunique() >= 0.8 * docs.count()
     assert (packed.ids.map(len) == packed.length).all()
+
+
+def test_a_band_of_many_texts_is_split_where_they_differ(spark):
+    """300 texts share one band. Groups of ten also share all others; those
+    must stay together, and no part may be large."""
+    sketches = [(i, [7] + [i // 10 * 100 + b for b in range(1, near_dedup.BANDS)]) for i in range(300)] + [(300, [1] * 25), (301, [1] * 25)]
+    bands = [(7, i, "x") for i in range(300)] + [(1, 300, "x"), (1, 301, "x")]
+    left = spark.createDataFrame(bands, "band long, node long, main string")
+    rows = near_dedup.split_bands(left, spark.createDataFrame(sketches, "node long, bands array<long>")).collect()
+    parts: dict[int, set[int]] = {}
+    for r in rows:
+        parts.setdefault(r["band"], set()).add(r["node"])
+    assert len(rows) == 302 and parts[1] == {300, 301}
+    assert max(map(len, parts.values())) <= near_dedup.PART
+    assert all(any(set(range(i, i + 10)) <= p for p in parts.values()) for i in range(0, 300, 10))
+
+
+def test_a_passage_is_found_though_the_first_document_with_its_key_lacks_it(spark):
+    """Two frequent lines at a set distance give documents a common key; only
+    later ones share all that stands between them."""
+    rng = random.Random(11)
+    first, last, between = words(rng, 22), words(rng, 22), words(rng, 25)
+    texts = [f"{first} {words(rng, 25)} {last}" for _ in range(2)] + [f"{words(rng, 9)} {first} {between} {last} {words(rng, 9)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
+    assert removed[2] == 0 and removed[3] >= 60
