@@ -142,19 +142,26 @@ def profile_strings(df: DataFrame, columns: Sequence[str] = ("transaction_type",
 def profile_numeric(df: DataFrame, column: str = "amount") -> DataFrame:
     """Range and invalid-value counts for a numeric column landed as text."""
     value = parse_amount(column)
-    raw = F.col(column)
-    non_finite = F.lower(strip_ws(raw)).isin(NON_FINITE_TEXT)
     return df.agg(
         F.count(value).alias("readable"),
         F.min(value).alias("min_amount"),
         F.max(value).alias("max_amount"),
-        F.count_if(value < 0).alias("negative"),
-        F.count_if(value == 0).alias("zero"),
-        F.count_if(raw.isNotNull() & non_finite).alias("non_finite_text"),
-        F.count_if(raw.isNotNull() & value.isNull() & ~non_finite).alias("unreadable"),
+        *[F.count_if(found).alias(problem) for problem, found in _amount_problems(column).items()],
     )
 
 
+def _amount_problems(column: str) -> dict[str, Column]:
+    """What can be wrong with an amount landed as text; null values have none."""
+    raw, value = F.col(column), parse_amount(column)
+    non_finite = F.lower(strip_ws(raw)).isin(NON_FINITE_TEXT)
+    return {
+        "negative": value < 0,
+        "zero": value == 0,
+        "non_finite_text": raw.isNotNull() & non_finite,
+        "unreadable": raw.isNotNull() & value.isNull() & ~non_finite,
+    }
+
+
 def describe_column(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max, as doubles.
 
@@ -219,19 +226,40 @@ def _answers(profile: DataFrame, questions: Mapping[str, str | Column], column_n
     return _unpivot(profile, entries)
 
 
-def landed_profile(bronze: DataFrame) -> DataFrame:
+TIDIED = ("transaction_type", "channel", "currency")
+
+
+def landed_figures(df: DataFrame) -> list[Column]:
+    """The part of ``landed_profile`` that counts rows one by one, as aggregates
+    named ``question:column``. ``DataFrame.observe`` can gather them while the
+    rows are written, which saves reading them again."""
+    landed = [c for c in df.columns if not c.startswith("_")]
+    found = {("rows", "*"): F.lit(True)}
+    found |= {("null", c): F.col(c).isNull() for c in landed}
+    found |= {("blank", c): is_blank(c) if _is_text(df, c) else F.lit(False) for c in landed}
+    found |= {("failed_cast", c): F.col(c).isNotNull() & parser(c).isNull() for c, (_, parser) in LANDED_TYPES.items()}
+    found |= {("padded", c): is_padded(c) for c in TIDIED}
+    found |= {(problem, "amount"): of for problem, of in _amount_problems("amount").items()}
+    return [F.count_if(which).alias(f"{question}:{column}") for (question, column), which in found.items()]
+
+
+def landed_profile(bronze: DataFrame, figures: Mapping[str, int] | None = None) -> DataFrame:
     """The profile recorded before cleaning: rows, exact copies, nulls and
     blanks, values that don't convert, untidy text and invalid amounts, one row
-    per question and landed column (``*`` for questions about whole rows)."""
+    per question and landed column (``*`` for questions about whole rows).
+
+    ``figures`` are the values of ``landed_figures`` if they were gathered
+    before; otherwise they take one more scan.
+    """
     landed = bronze.select(*[c for c in bronze.columns if not c.startswith("_")])
-    per_column = F.col("column_name")
+    if figures is None:
+        figures = landed.agg(*landed_figures(landed)).first().asDict()
+    counted = [(*name.split(":", 1), n) for name, n in figures.items()]
+    copies = landed.groupBy(*landed.columns).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("duplicates"))
     extra_spellings = F.col("distinct_raw") - F.col("distinct_folded")
-    amounts = {q: q for q in ("negative", "zero", "non_finite_text", "unreadable")}
     parts = [
-        _answers(profile_duplicates(landed), {"rows": "total_rows", "duplicates": "duplicate_rows"}, "*"),
-        _answers(profile_nulls(landed), {"null": "null_count", "blank": "blank_count"}, per_column),
-        _answers(profile_types(landed), {"failed_cast": "failed_cast"}, per_column),
-        _answers(profile_strings(landed), {"padded": "padded", "extra_spellings": extra_spellings}, per_column),
-        _answers(profile_numeric(landed), amounts, "amount"),
+        bronze.sparkSession.createDataFrame(counted, "question string, column_name string, observed long"),
+        _answers(copies, {"duplicates": "duplicates"}, "*"),
+        _answers(profile_strings(landed, TIDIED), {"extra_spellings": extra_spellings}, F.col("column_name")),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -154,6 +154,56 @@ def label_changes(landed: DataFrame, earlier: dt.datetime) -> DataFrame:
     return both.filter(~F.col("old_risk_profile").eqNullSafe(F.col("new_risk_profile")))
 
 
+def rule_backtest(landed: DataFrame, rules: RiskRules | None = None) -> DataFrame:
+    """What customers did in each calendar month, by the risk label they had when
+    it began: month, risk_profile, customer_count, txn_count, failed_count and
+    failure_share. The label is null for customers unknown at that time.
+
+    A label rests on the rows landed before the month, and a transaction's best
+    version can change from month to month. So each version enters its
+    customer's figures in the month after it landed, and leaves them when a
+    later one replaces it. Running sums over these changes give the figures at
+    the start of every month, without cleaning the data once per month.
+    """
+    known_from = F.add_months(F.trunc("landed_at", "month"), 1)
+    versions = first_per_key(silver_candidates(landed).withColumn("_from", known_from), ["transaction_id", "_from"], silver_order())
+    latest_first = Window.partitionBy("transaction_id").orderBy(F.desc_nulls_last("_from"))
+
+    def event(month: Column, weight: int, outcome: bool) -> Column:
+        return F.when(month.isNotNull(), F.struct(month.alias("month"), F.lit(weight).alias("weight"), F.lit(int(outcome)).alias("outcome")))
+
+    last = F.row_number().over(latest_first) == 1
+    events = versions.select(
+        "customer_id",
+        "amount",
+        F.coalesce(F.col("transaction_type") == FAILED_TYPE, F.lit(False)).cast("int").alias("failed"),
+        F.col("_from"),
+        F.lag("_from").over(latest_first).alias("_until"),
+        F.when(last, F.trunc("transaction_date", "month")).alias("_month"),
+    ).withColumn("_event", F.explode(F.array_compact(F.array(
+        event(F.col("_from"), 1, False), event(F.when(F.col("_from").isNotNull(), F.col("_until")), -1, False), event(F.col("_month"), 0, True)
+    ))))
+    weight, outcome = F.col("_event.weight"), F.col("_event.outcome")
+    monthly = events.groupBy("customer_id", F.col("_event.month").alias("month")).agg(
+        F.sum(weight).alias("transaction_count"),
+        F.sum(weight * F.col("amount").isNotNull().cast("int")).alias("valued_count"),
+        F.sum(weight * F.col("failed")).alias("failed_count"),
+        F.sum(weight * F.coalesce("amount", F.lit(0))).alias("total_amount"),
+        F.sum(outcome).alias("_outcomes"),
+        F.sum(outcome * F.col("failed")).alias("_failures"),
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    known = monthly.withColumns({c: F.sum(c).over(so_far) for c in ("transaction_count", "valued_count", "failed_count", "total_amount")})
+    known = known.where("_outcomes > 0").withColumn("total_amount", F.when(F.col("valued_count") > 0, F.col("total_amount")))
+    known = known.withColumn("avg_amount", half_up_mean(F.col("total_amount"), F.col("valued_count")).cast("decimal(18,2)"))
+    labelled = with_risk_profile(known, rules).withColumn("risk_profile", F.when(F.col("transaction_count") > 0, F.col("risk_profile")))
+    return (
+        labelled.groupBy("month", "risk_profile")
+        .agg(F.count("*").alias("customer_count"), F.sum("_outcomes").alias("txn_count"), F.sum("_failures").alias("failed_count"))
+        .withColumn("failure_share", F.col("failed_count") / F.col("txn_count"))
+    )
+
+
 def risk_summary(gold: DataFrame) -> DataFrame:
     """Customers per risk label, with their mean per-customer average
     (``avg_customer_amount``) and their mean per-transaction amount

@@ -13,9 +13,9 @@ import datetime as dt
 import hashlib
 import re
 from concurrent.futures import ThreadPoolExecutor, wait
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import profiling, quality
@@ -89,17 +89,27 @@ def build_bronze(
     prefix: str,
     ingested_at: dt.datetime | None = None,
     fmt: str = "parquet",
+    seen: Observation | None = None,
 ) -> DataFrame:
     """Land rows unchanged plus audit columns into the bronze table; fail if
-    the written table is empty."""
+    the written table is empty. ``seen`` receives the profile's figures, which
+    are gathered while the rows are written."""
     name = layer_table(prefix, "bronze")
     check = _enforcing(lambda t: quality.not_empty(t, "not_empty:bronze"))
-    return replace_table(with_audit(landed, ingested_at), name, fmt, check)
+    rows = with_audit(landed, ingested_at)
+    return replace_table(rows.observe(seen, *profiling.landed_figures(rows)) if seen else rows, name, fmt, check)
 
 
-def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet", policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
+def build_silver(
+    spark: SparkSession,
+    prefix: str,
+    fmt: str = "parquet",
+    policy: CleaningPolicy = SILVER_POLICY,
+    figures: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Profile bronze, then clean it into silver and write the rows cleaning
     set aside (with reasons) to ``transactions_quarantine`` beside silver.
+    ``figures`` are those gathered while bronze was written, if it just was.
 
     Silver and quarantine both read only bronze, so they are written by two
     concurrent Spark jobs that share the executors. They replace the previous
@@ -107,7 +117,7 @@ def build_silver(spark: SparkSession, prefix: str, fmt: str = "parquet", policy:
     """
     bronze_name, silver_name = layer_table(prefix, "bronze"), layer_table(prefix, "silver")
     bronze = spark.table(bronze_name)
-    replace_table(profiling.landed_profile(bronze), f"{silver_name}_profile", fmt)
+    replace_table(profiling.landed_profile(bronze, figures), f"{silver_name}_profile", fmt)
     check = _enforcing(lambda t: quality.not_empty(t, "not_empty:silver"))
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = {
@@ -225,7 +235,7 @@ def run_layers(
     _ensure_layer_schemas(spark, prefix, schema_locations)
     fingerprint = input_fingerprint(landed) + _decisions(policy, rules)
     done = completed_stages(spark, prefix, fingerprint) if resume else set()
-    skipping = True
+    skipping, figures = True, None
     for stage in STAGES:
         if stage not in stages:
             break
@@ -234,9 +244,11 @@ def run_layers(
         skipping = False
         _record(spark, prefix, stage, None)
         if stage == "bronze":
-            build_bronze(landed, prefix, fmt=fmt)
+            seen = Observation()
+            build_bronze(landed, prefix, fmt=fmt, seen=seen)
+            figures = seen.get
         elif stage == "silver":
-            build_silver(spark, prefix, fmt, policy)
+            build_silver(spark, prefix, fmt, policy, figures)
         else:
             build_gold(spark, prefix, fmt, rules)
         _record(spark, prefix, stage, fingerprint)

@@ -3,8 +3,8 @@
 Plain Parquet tables have no transaction log, and Spark's overwriting
 ``saveAsTable`` deletes the old files before the new query runs, so a failed
 rewrite would lose the table. ``replace_table`` therefore writes a staging
-table, checks it, and only then swaps it in by renames; a failed write or
-check leaves the previous table readable and whole.
+table, checks it, and only then points the table at the new files; a failed
+write or check leaves the previous table readable and whole.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from ledgerflow.session import run_token
 # Formats whose overwrite is already atomic; checked rows are copied over the
 # table in place, which keeps its history.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
+# Property of a staged table: the folder of the version it replaces.
+REPLACES = "ledgerflow.replaces"
 
 
 def split_name(name: str) -> tuple[str, str]:
@@ -71,41 +73,80 @@ def drop_leftovers(spark: SparkSession, name: str) -> None:
     schema, table = split_name(name)
     for found in spark.sql(f"SHOW TABLES IN `{schema}` LIKE '{table}__*'").collect():
         if found["tableName"].startswith((f"{table}__staging_", f"{table}__retired_")) and not found["isTemporary"]:
-            drop_table(spark, f"{schema}.{found['tableName']}")
+            left = f"{schema}.{found['tableName']}"
+            if table_exists(spark, name) and _location(spark, left) == _location(spark, name):
+                # Stopped in the middle of a switch: the rows are in use, and what goes is the version they replaced.
+                _point(spark, left, spark.sql(f"SHOW TBLPROPERTIES {_quoted(*split_name(left))} ('{REPLACES}')").first()["value"])
+            drop_table(spark, left)
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's rows."""
+    return _details(spark, name)["Location"]
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {_quoted(*split_name(name))}").collect()}
+
+
+def _shape(spark: SparkSession, name: str) -> list:
+    """What two tables must share to be able to swap their files."""
+    columns = [(c.name, c.dataType, c.isPartition, c.isBucket) for c in spark.catalog.listColumns(_quoted(*split_name(name)))]
+    return [*columns, *map(_details(spark, name).get, ("Provider", "Type", "Num Buckets"))]
+
+
+def _point(spark: SparkSession, name: str, location: str) -> None:
+    """Let a table read its rows from ``location``: one change in the catalog."""
+    spark.sql(f"ALTER TABLE {_quoted(*split_name(name))} SET LOCATION '{location}'")
 
 
 def publish(spark: SparkSession, staged: Mapping[str, str], fmt: str = "parquet") -> None:
     """Put staged tables (values) in place of the tables they are meant for
-    (keys), all of them or none: if one can't be moved, the others are moved
-    back, and the previous tables stay."""
+    (keys), all of them or none: if one can't be put in place, the others are
+    put back, and the previous tables stay.
+
+    A table is switched to its new files by one change in the catalog. A process
+    killed at any point leaves each table whole, with its old or its new rows;
+    ``drop_leftovers`` then removes the other version. Only a table whose columns
+    or format change is replaced by renaming, in two steps.
+    """
     if fmt in TRANSACTIONAL_FORMATS:
         for name, staging in staged.items():
             spark.table(staging).write.format(fmt).mode("overwrite").saveAsTable(_quoted(*split_name(name)))
             drop_table(spark, staging)
         return
-    moved, retired = [], []
-
-    def rename(old: str, new: str) -> None:
-        spark.sql(f"ALTER TABLE {_quoted(*split_name(old))} RENAME TO {_quoted(*split_name(new))}")
-
+    undo: list[tuple[Callable[[SparkSession, str, str], None], str, str]] = []
+    old_versions = []
     try:
         for name, staging in staged.items():
+            if table_exists(spark, name) and _shape(spark, name) == _shape(spark, staging):
+                old, new = _location(spark, name), _location(spark, staging)
+                spark.sql(f"ALTER TABLE {_quoted(*split_name(staging))} SET TBLPROPERTIES ('{REPLACES}' = '{old}')")
+                undo += [(_point, staging, new), (_point, name, old)]
+                _point(spark, name, new)
+                _point(spark, staging, old)
+                old_versions.append(staging)
+                continue
             if table_exists(spark, name):
-                retired.append(f"{name}__retired_{run_token()}")
-                rename(name, retired[-1])
-                moved.append((name, retired[-1]))
-            rename(staging, name)
-            moved.append((staging, name))
+                old_versions.append(f"{name}__retired_{run_token()}")
+                _rename(spark, name, old_versions[-1])
+                undo.append((_rename, old_versions[-1], name))
+            _rename(spark, staging, name)
+            undo.append((_rename, name, staging))
     except Exception:
-        for old, new in reversed(moved):
-            rename(new, old)
+        for step, table, back in reversed(undo):
+            step(spark, table, back)
         for staging in staged.values():
             drop_table(spark, staging)
         raise
-    for name in retired:
+    for name in old_versions:
         drop_table(spark, name)
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {_quoted(*split_name(old))} RENAME TO {_quoted(*split_name(new))}")
+
+
 def replace_table(
     df: DataFrame,
     name: str,
