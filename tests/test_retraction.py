@@ -85,8 +85,13 @@ def _state(spark, prefix) -> dict:
     return {s: sorted(map(repr, spark.table(t).drop("_ingested_at").collect())) for s, t in tables.items()}
 
 
+@pytest.fixture(scope="module")
+def without_files(spark) -> dict:
+    return _state(spark, _run(spark, [r for r in ROWS if r[-2] != BAD]))
+
+
 @pytest.mark.parametrize("stop", [None, "publish", "gold", "bronze"])
-def test_a_retraction_equals_a_run_without_the_files(spark, monkeypatch, stop):
+def test_a_retraction_equals_a_run_without_the_files(spark, monkeypatch, without_files, stop):
     prefix = _run(spark, ROWS)
     before = _state(spark, prefix)
     assert retraction.retract_files(spark, prefix, ["never landed", "Bad.csv"]).isEmpty() and _state(spark, prefix) == before
@@ -104,7 +109,7 @@ def test_a_retraction_equals_a_run_without_the_files(spark, monkeypatch, stop):
                 retraction.retract_files(spark, prefix, [BAD])
     changes = {r["transaction_id"]: (r["change"], r["old_customer_id"], r["new_customer_id"]) for r in retraction.retract_files(spark, prefix, [BAD]).collect()}
     assert changes == {1: ("restored", 2, 1), 2: ("removed", 1, None), 4: ("removed", 1, None)}
-    assert _state(spark, prefix) == _state(spark, _run(spark, [r for r in ROWS if r[-2] != BAD]))
+    assert _state(spark, prefix) == without_files
     assert retraction.retract_files(spark, prefix, [BAD]).isEmpty()
     # A corrected file of the same name is landed.
     corrected = spark.createDataFrame([landed("2", "5", source_file=BAD)], LANDED_SCHEMA)
