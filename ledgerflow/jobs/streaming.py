@@ -16,7 +16,7 @@ from ledgerflow.jobs.workspace import fresh_schema
 from ledgerflow.plans.file_loads import FILE_KEY, load_new_files
 from ledgerflow.session import state_root
 from ledgerflow.sources import tables
-from ledgerflow.streaming import daily_totals, dedup, ingest
+from ledgerflow.streaming import bursts, daily_totals, dedup, ingest
 
 # First valid arrival per transaction id, by the silver row rules.
 _FIRST_ARRIVAL = f"""
@@ -52,6 +52,16 @@ SELECT transaction_date, transaction_type, count(*) AS txn_count, count(amount)
 FROM first_rows
 WHERE transaction_date IS NOT NULL AND landed_at < CAST(transaction_date + 3 AS TIMESTAMP)
 GROUP BY ALL"""
+STREAM_FAILURE_BURSTS_SQL = f"""
+WITH failures AS (
+  SELECT customer_id, transaction_date FROM ({_FIRST_ARRIVAL})
+  WHERE transaction_type = 'error' AND landed_at < CAST(transaction_date + 3 AS TIMESTAMP)),
+marked AS (
+  SELECT *, transaction_date - lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date) > 7 AS apart FROM failures),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY customer_id ORDER BY transaction_date) AS run FROM marked)
+SELECT customer_id, min(transaction_date) AS first_date, max(transaction_date) AS last_date, count(*) AS failed_count
+FROM runs GROUP BY customer_id, run HAVING count(*) >= 3"""
 
 
 def _checkpoint(spark: SparkSession, schema: str, name: str) -> str:
@@ -92,6 +102,17 @@ def stream_daily_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals.current_totals(spark.table(totals))
 
 
+def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream txn_raw through first-arrival deduplication and report customers
+    whose payments fail repeatedly within days; return all bursts found."""
+    schema = fresh_schema(spark, "bursts")
+    table, failures, reports = (f"{schema}.{name}" for name in ("first_arrivals", "daily_failures", "burst_reports"))
+    checkpoint = _checkpoint(spark, schema, "bursts")
+    landed = tables.stream_input(spark, data_dir, "txn_raw")
+    _run_twice(lambda: bursts.start_failure_bursts(landed, table, failures, reports, checkpoint))
+    return bursts.failure_bursts(spark.table(failures))
+
+
 def bronze_incremental_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed files into bronze over three runs: after the first half of
     the files (by landing day) has arrived, after all have, and once more

@@ -10,6 +10,8 @@ an id nor store it twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,11 +31,18 @@ def first_arrivals(landed: DataFrame) -> DataFrame:
 
 
 def start_first_arrivals(
-    landed: DataFrame, table: str, checkpoint: str, totals: str | None = None, available_now: bool = True
+    landed: DataFrame,
+    table: str,
+    checkpoint: str,
+    totals: str | None = None,
+    available_now: bool = True,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start a query storing the first arrivals of the stream ``landed`` in
     ``table`` and, if ``totals`` names a table, their partial daily totals
     there. Both tables belong to ``checkpoint``: a new one needs new tables.
+    ``then`` is called with the rows that each micro-batch stored and its
+    number; it is called again if the batch is repeated after a stop.
 
     The size of a micro-batch is set on the source (``maxFilesPerTrigger``).
     """
@@ -50,6 +59,8 @@ def start_first_arrivals(
             stored = spark.table(table).filter(F.col(BATCH) == batch_id)
             replace_batch(partial_totals(stored), totals, batch_id)
             spark.catalog.refreshTable(totals)
+        if then:
+            then(spark.table(table).filter(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
 
     writer = landed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -18,7 +19,7 @@ from ledgerflow.plans.file_loads import load_log_name, load_new_files
 from ledgerflow.session import run_token
 from ledgerflow.sources import tables
 from ledgerflow.sources.catalog import ensure_schema
-from ledgerflow.streaming import daily_totals, dedup, ingest
+from ledgerflow.streaming import bursts, daily_totals, dedup, ingest
 from tests.rows import LANDED_SCHEMA, landed
 
 
@@ -159,3 +160,42 @@ def test_file_loads_are_exactly_once(spark):
     out = spark.table(bronze)
     assert out.count() == 3
     assert out.drop("_ingested_at", "_source_file").select(*df.columns).exceptAll(df).count() == 0
+
+
+def _bursts_by_hand(rows):
+    """Runs of failures at most seven days apart, three or more in each."""
+    found = []
+    for customer in {r[0] for r in rows}:
+        run = []
+        for day in [*sorted(d for c, d in rows if c == customer), None]:
+            if run and (day is None or (day - run[-1]).days > 7):
+                if len(run) >= 3:
+                    found.append((customer, run[0], run[-1], len(run)))
+                run = []
+            run.append(day)
+    return sorted(found)
+
+
+def test_bursts_are_reported_while_running_and_do_not_depend_on_batches(spark, place):
+    landing, checkpoints, schema = place
+    table, failures, reports = (f"{schema}.{name}" for name in ("arrivals", "failures", "reports"))
+    rng, rows, expected = random.Random(3), [], []
+    for i in range(240):  # made-up failures, one in eight of them late
+        customer, day, late = rng.randrange(6), dt.date(2025, 1, 1) + dt.timedelta(days=rng.randrange(150)), i % 8 == 0
+        landed_at = dt.datetime.combine(day, dt.time(0)) + (dt.timedelta(days=3) if late else dt.timedelta(days=3, microseconds=-1))
+        rows.append(landed(str(i), str(customer), str(day), type_="error", landed_at=landed_at))
+        expected += [] if late else [(customer, day)]
+    rng.shuffle(rows)
+
+    def run():
+        ingest.drain(bursts.start_failure_bursts(_stream(spark, landing), table, failures, reports, checkpoints))
+        return sorted(tuple(r) for r in bursts.failure_bursts(spark.table(failures)).select("customer_id", "first_date", "last_date", "failed_count").collect())
+
+    _land(landing, "f1.parquet", rows[:100])
+    _land(landing, "f2.parquet", [*rows[100:180], *rows[:20]])
+    first = run()
+    reported = {tuple(r) for r in spark.table(reports).select("customer_id", "first_date", "last_date", "failed_count").collect()}
+    assert first and set(first) <= reported
+    _land(landing, "f3.parquet", rows[180:])
+    assert run() == _bursts_by_hand(expected)
+    assert run() == _bursts_by_hand(expected)
