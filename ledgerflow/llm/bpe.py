@@ -225,7 +225,7 @@ class WordBpe:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null
-        counts as empty. Texts are taken a few megabytes at a time."""
+        counts as empty. Texts are taken about a megabyte at a time."""
         for block in blocks(texts):
             parts = [self.specials.split(t) if self.specials and any(s in t for s in self.special) else [t] for t in block]
             ids = iter(self.encode_plain([p for ps in parts for p in ps if p not in self.special]))
@@ -245,7 +245,7 @@ def _normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def blocks(texts: Iterable[str | None], size: int = 8_000_000) -> Iterator[list[str]]:
+def blocks(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[list[str]]:
     """Lists of texts of about ``size`` letters, or one longer text."""
     block: list[str] = []
     held = 0
