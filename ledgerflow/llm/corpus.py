@@ -50,3 +50,10 @@ def text_key(text: str = "text") -> Column:
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to the fifth of documents kept from training."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def hash_limit(wanted: int, rows: int) -> int:
+    """A bound that about twice ``wanted`` of ``rows`` 64-bit hashes, or all of
+    a few, don't exceed. Who needs the ``wanted`` smallest can drop the rest
+    before ranking, so that the number of rows ranked doesn't grow."""
+    return min(2**63 - 1, 2**64 * (2 * wanted + 100) // max(rows, 1) - 2**63)

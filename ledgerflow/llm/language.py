@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.corpus import documents, held_out
+from ledgerflow.llm.corpus import documents, hash_limit, held_out
 
 #: Texts of each language to learn from, and how many of these are landmarks.
 LEARNED, LANDMARKS = 500, 80
@@ -100,6 +100,11 @@ def learn_languages(docs: DataFrame, learned: int = LEARNED) -> LanguageModel:
     """Fit on up to ``learned`` whole texts of each language, chosen by a hash,
     from the documents that aren't held out. Only text and lang are used."""
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # A language may have a third of all texts; only about as many as are needed meet in one task.
+    limits = [F.lit(x) for lang, n in counts.items() for x in (lang, hash_limit(learned, n))]
+    if limits:
+        labelled = labelled.where(F.xxhash64("doc_id") <= F.create_map(*limits)[F.col("lang")])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = labelled.select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= learned)
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.corpus import cut, documents, held_out
+from ledgerflow.llm.corpus import cut, documents, hash_limit, held_out
 from ledgerflow.sources.tables import read_input
 
 #: Labelled documents to learn from at most; they are chosen by a hash.
@@ -131,7 +131,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learned: int = LEARNED) ->
     """
     measured = cut(measure(docs))
     known = labels.where(F.col("quality").isNotNull() & ~held_out()).select(F.col("doc_id").cast("long"), "quality")
-    sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned).toPandas()
+    labelled = measured.join(known, "doc_id")
+    # Every task sends its smallest hashes to the driver; most are dropped before.
+    few = labelled.where(F.xxhash64("doc_id") <= hash_limit(learned, labelled.count()))
+    sample = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned).toPandas()
     x = np.array(sample["x"].tolist(), float).reshape(len(sample), len(STATISTICS))
     held = docs.sparkSession.sparkContext.broadcast(grow(x, sample["quality"].to_numpy(float)))
 
