@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -106,15 +107,17 @@ def test_copies_with_edits_of_their_own_are_one_group(spark):
     assert {r.class_id for r in near_dedup.near_duplicates(df).collect()} == {0}
 
 
-def test_groups_equal_those_of_all_pairs(spark):
-    """Chains of edits, where no text is like all others."""
-    rng = random.Random(12)
+def chains(rng: random.Random) -> list[str]:
+    """Texts made by editing one another, where none is like all others."""
     texts = []
     for _ in range(3):
         texts.append(words(rng, 300))
         for i in range(25):
             texts.append(edited(rng, texts[-1 - rng.randrange(min(i + 1, 4))], range(rng.randrange(5, 55), 295, 70)))
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return texts
+
+
+def groups_of_all_pairs(df: DataFrame, texts: list[str]) -> dict[int, int]:
     rarity = near_dedup.shingle_rarity(df)
     parts, group = [near_dedup.weighted(t, rarity) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
@@ -122,7 +125,23 @@ def test_groups_equal_those_of_all_pairs(spark):
             if group[i] != group[j] and near_dedup.similarity(parts[i], parts[j]) >= near_dedup.SIMILAR:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
-    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(df).collect()} == dict(enumerate(group))
+    return dict(enumerate(group))
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    """Chains of edits, where no text is like all others."""
+    texts = chains(random.Random(12))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(df).collect()} == groups_of_all_pairs(df, texts)
+
+
+def test_links_that_split_bands_lose_are_found(spark, monkeypatch):
+    """As above, but all bands are split, and no two texts meet in a part."""
+    monkeypatch.setattr(near_dedup, "PART", 1)
+    monkeypatch.setattr(near_dedup, "split_bands", lambda left, sketches: left.limit(0))
+    texts = chains(random.Random(12))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(df).collect()} == groups_of_all_pairs(df, texts)
 
 
 def test_components(spark):
