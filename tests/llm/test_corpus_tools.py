@@ -311,3 +311,13 @@ def test_a_passage_is_found_though_the_first_document_with_its_key_lacks_it(spar
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
     assert removed[2] == 0 and removed[3] >= 60
+
+
+def test_a_passage_is_found_though_many_documents_with_its_key_lack_it(spark):
+    rng = random.Random(11)
+    first, last, between = words(rng, 22), words(rng, 22), words(rng, 25)
+    lacking = 2 * passages.PARTNERS
+    texts = [f"{first} {words(rng, 25)} {last}" for _ in range(lacking)] + [f"{words(rng, 9)} {first} {between} {last} {words(rng, 9)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
+    assert removed.pop(lacking + 1) >= 60 and set(removed.values()) == {0}
