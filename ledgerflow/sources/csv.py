@@ -24,6 +24,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Rows in one file. A value may hold line breaks, so a file can't be split and is read by one task.
+ROWS_PER_FILE = 500_000
+
+
 def landed_text_schema(landed_at_type: T.DataType = T.TimestampNTZType()) -> T.StructType:
     """Every landed transaction column as text, except the landing timestamp."""
     return T.StructType(
@@ -32,8 +36,9 @@ def landed_text_schema(landed_at_type: T.DataType = T.TimestampNTZType()) -> T.S
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, values kept exactly."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV files of at most ``ROWS_PER_FILE`` rows with a header,
+    values kept exactly."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
