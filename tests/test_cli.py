@@ -35,5 +35,5 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
     rows = [(str(i), f"a\nb,{i}") for i in range(5)]
     write_csv(spark.createDataFrame(rows, "id string, note string").coalesce(1), str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("*.csv"))) == 3
-    read = csv.read_landed_csv(spark, str(tmp_path / "out"), "id string, note string")
-    assert sorted((r["id"], r["note"]) for r in read.collect()) == rows
+    for read in (csv.read_csv_inferred(spark, str(tmp_path / "out")), csv.read_landed_csv(spark, str(tmp_path / "out"), "id string, note string")):
+        assert sorted((str(r["id"]), r["note"]) for r in read.collect()) == rows
