@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgerflow.functions.parse import parse_amount, parse_iso_date, parse_whole_number
 from ledgerflow.functions.text import is_blank, is_padded, strip_ws
@@ -38,13 +39,25 @@ def _unpivot(one_row: DataFrame, entries: Sequence[Column]) -> DataFrame:
     return one_row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def row_digest(df: DataFrame) -> list[Column]:
+    """What to group rows by to find exact copies: 128 bits that equal rows, and
+    in practice only those, have in common, so that no text is kept in memory.
+
+    A null leaves a hash as it is, so whether a value is null is hashed too. This
+    can't be told of nulls within nested values, which are compared themselves.
+    """
+    nested = [c for c in df.columns if isinstance(df.schema[c].dataType, (ArrayType, StructType))]
+    values = [v for c in df.columns if c not in nested for v in (F.col(c), F.col(c).isNull())]
+    return [*(F.xxhash64(F.lit(seed), *values).alias(f"__digest_{seed}") for seed in (1, 2)), *map(F.col, nested)]
+
+
 def profile_duplicates(df: DataFrame, id_column: str = "transaction_id") -> DataFrame:
     """Exact duplicate rows, and repeated ids read as whole numbers.
 
     Both parts group first and count groups afterwards, so copies are
     combined map-side and no group is ever gathered whole.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c")).agg(
+    rows = df.groupBy(*row_digest(df)).agg(F.count(F.lit(1)).alias("c")).agg(
         F.sum("c").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     ids = (
@@ -255,7 +268,7 @@ def landed_profile(bronze: DataFrame, figures: Mapping[str, int] | None = None)
     if figures is None:
         figures = landed.agg(*landed_figures(landed)).first().asDict()
     counted = [(*name.split(":", 1), n) for name, n in figures.items()]
-    copies = landed.groupBy(*landed.columns).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("duplicates"))
+    copies = landed.groupBy(*row_digest(landed)).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("duplicates"))
     extra_spellings = F.col("distinct_raw") - F.col("distinct_folded")
     parts = [
         bronze.sparkSession.createDataFrame(counted, "question string, column_name string, observed long"),

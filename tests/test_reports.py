@@ -74,3 +74,17 @@ def test_merchant_keys_merge_case_and_spacing(spark):
     rows = [landed("1", "1", merchant="Café  Royal"), landed("2", "2", merchant=" CAFÉ ROYAL"), landed("3", "2", merchant="  ")]
     out = reports.merchant_totals(cleaning.clean_transactions(spark.createDataFrame(rows, LANDED_SCHEMA))).collect()
     assert [(r["merchant_key"], r["txn_count"], r["customer_count"]) for r in out] == [("café royal", 2, 2)]
+
+
+def test_copies_are_told_by_all_values_and_nulls(spark):
+    rows = [("a", None, 0.0, [None, 1]), ("a", None, -0.0, [None, 1]), (None, "a", 0.0, [None, 1]), ("a", None, 0.0, [1, None]), ("a", "", 0.0, None)]
+    df = spark.createDataFrame(rows, "transaction_id string, b string, c double, d array<int>")
+    dup = profiling.profile_duplicates(df).first()
+    assert (dup["total_rows"], dup["distinct_rows"], dup["duplicate_rows"]) == (5, 4, 1)
+
+
+def test_copies_are_counted_without_grouping_texts(spark):
+    """Texts held while grouping would take as much memory as the rows themselves."""
+    df = spark.createDataFrame([("1", "text")], "transaction_id string, note string")
+    plan = profiling.profile_duplicates(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "note" in line.split("]")[0]]
