@@ -313,11 +313,23 @@ def test_a_passage_is_found_though_the_first_document_with_its_key_lacks_it(spar
     assert removed[2] == 0 and removed[3] >= 60
 
 
-def test_a_passage_is_found_though_many_documents_with_its_key_lack_it(spark):
+def late_passage(lacking: int) -> list[tuple[int, str]]:
+    """Documents with a common key, of which only the last two share a passage."""
     rng = random.Random(11)
     first, last, between = words(rng, 22), words(rng, 22), words(rng, 25)
-    lacking = 2 * passages.PARTNERS
     texts = [f"{first} {words(rng, 25)} {last}" for _ in range(lacking)] + [f"{words(rng, 9)} {first} {between} {last} {words(rng, 9)}" for _ in range(2)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return list(enumerate(texts))
+
+
+def test_a_passage_is_found_though_many_documents_with_its_key_lack_it(spark):
+    lacking = 2 * passages.PARTNERS
+    docs = spark.createDataFrame(late_passage(lacking), "doc_id long, text string")
     removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
     assert removed.pop(lacking + 1) >= 60 and set(removed.values()) == {0}
+
+
+def test_the_corpus_run_cuts_a_passage_that_many_documents_lack(spark):
+    rows = late_passage(2 * passages.PARTNERS)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = dict(corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text").collect())
+    assert {i for i, text in rows if left[i] != text} == {rows[-1][0]}
