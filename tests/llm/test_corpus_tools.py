@@ -322,14 +322,25 @@ def late_passage(lacking: int) -> list[tuple[int, str]]:
 
 
 def test_a_passage_is_found_though_many_documents_with_its_key_lack_it(spark):
-    lacking = 2 * passages.PARTNERS
+    lacking = 8
     docs = spark.createDataFrame(late_passage(lacking), "doc_id long, text string")
     removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
     assert removed.pop(lacking + 1) >= 60 and set(removed.values()) == {0}
 
 
 def test_the_corpus_run_cuts_a_passage_that_many_documents_lack(spark):
-    rows = late_passage(2 * passages.PARTNERS)
+    rows = late_passage(8)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = dict(corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text").collect())
     assert {i for i, text in rows if left[i] != text} == {rows[-1][0]}
+
+
+def test_a_similar_passage_is_found_though_many_documents_with_its_key_lack_it(spark):
+    """The passage has all its keys from two frequent lines, and a word of it differs, so no paragraph is equal."""
+    rng, lacking = random.Random(11), 12
+    first, last, between = words(rng, 19), words(rng, 19), words(rng, 12).split()
+    texts = [f"{first} {words(rng, 12)} {last}" for _ in range(lacking)]
+    texts += [f"{words(rng, 9)} {first} {' '.join([*between[:6], w, *between[7:]])} {last} {words(rng, 9)}" for w in ("one", "two")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
+    assert removed.pop(lacking + 1) >= 50 and set(removed.values()) == {0}
