@@ -1,13 +1,18 @@
 """Incremental upkeep of silver and gold as landed batches arrive.
 
-Tables are partitioned by a hash bucket of their key (``_bucket``). Merging a
-batch rewrites only the buckets the batch touches, through Spark's dynamic
-partition overwrite; the new bucket contents are first written to the
-checkpoint folder (a reliable ``checkpoint``), so the overwrite never reads
-the files it replaces. Every merge is idempotent - the survivor of a key is
-the best row under a total order - so a batch merged twice, or a run
-restarted after a stop, ends in the same tables. A merge log records the
-batches done, and a restarted run continues with the first batch not in it.
+A merge into silver writes only the rows that enter it, as a partition of their
+own (``_merge_seq``), and notes which stored rows they replace; readers leave
+those out. So a merge costs what its batch needs, however large silver is and
+wherever the replaced rows are stored. Gold and the customer dimension are
+small. They are partitioned by a hash bucket of their key (``_bucket``), and a
+merge rewrites the buckets it touches through Spark's dynamic partition
+overwrite; the new bucket contents are first written to the checkpoint folder (a
+reliable ``checkpoint``), so the overwrite never reads the files it replaces.
+
+Every merge is idempotent - the survivor of a key is the best row under a total
+order - so a batch merged twice, or a run restarted after a stop, ends in the
+same tables. A merge log records the batches done, and a restarted run continues
+with the first batch not in it.
 
 With a transactional table format the same merges map onto ``MERGE INTO``.
 """
@@ -16,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import (
@@ -37,6 +42,8 @@ BUCKET = "_bucket"
 # Buckets per table; size it so one bucket holds a few hundred megabytes, as a
 # merge rewrites whole buckets.
 DEFAULT_BUCKETS = 16
+# So many keys are sent to every executor at most (some 50 MB there).
+FEW_KEYS = 500_000
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -44,10 +51,16 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def create_bucketed(template: DataFrame, name: str) -> None:
-    """Create an empty table with ``template``'s columns, partitioned by ``_bucket``."""
+def create_partitioned(template: DataFrame, name: str, *by: str) -> None:
+    """Create an empty table with ``template``'s columns, partitioned by ``by``."""
     if not table_exists(template.sparkSession, name):
-        template.limit(0).write.format("parquet").partitionBy(BUCKET).saveAsTable(name)
+        template.limit(0).write.format("parquet").partitionBy(*by).saveAsTable(name)
+
+
+def matching(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Semi or anti join with ``keys``. Few keys are sent to the tasks that read
+    ``rows``, which then needn't be shuffled."""
+    return rows.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, on, how)
 
 
 def overwrite_buckets(spark: SparkSession, name: str, rows: DataFrame) -> None:
@@ -82,17 +95,21 @@ def merge_order() -> list[Column]:
     return order[:4] + [unfilled] + order[5:]
 
 
-def _logged(spark: SparkSession, log: str) -> set[str]:
+LOG_SCHEMA = "seq bigint, batch_id string"
+
+
+def _logged(spark: SparkSession, log: str) -> dict[int, str]:
+    """Sequence number and batch id of the merges in a log (one small row each)."""
     if not table_exists(spark, log):
-        return set()
-    return {r["batch_id"] for r in spark.table(log).select("batch_id").distinct().collect()}
+        return {}
+    return {r["seq"]: r["batch_id"] for r in spark.table(log).collect()}
 
 
-def _log(spark: SparkSession, log: str, batch_id: str) -> None:
-    append_by_name(spark.createDataFrame([(batch_id,)], "batch_id string"), log)
+def _log(spark: SparkSession, log: str, seq: int, batch_id: str) -> None:
+    append_by_name(spark.createDataFrame([(seq, batch_id)], LOG_SCHEMA), log)
 
 
-# Sequence number of the last merge applied to a gold row.
+# Sequence number of the merge that wrote a silver row, or was last applied to a gold row.
 SEQ = "_merge_seq"
 DELTA_SCHEMA = (
     "customer_id bigint, d_count bigint, d_valued bigint, d_failed bigint, d_amount decimal(38,2), _merge_seq bigint"
@@ -100,21 +117,23 @@ DELTA_SCHEMA = (
 
 
 class LayerMerger:
-    """Merges landed batches into a bucketed silver table and, optionally,
-    keeps the per-customer gold rows up to date.
+    """Merges landed batches into a silver table and, optionally, keeps the
+    per-customer gold rows up to date.
+
+    Every merge has a sequence number. Its rows count as silver's once the merge
+    is logged as done, and from then on the rows they replace don't, so silver
+    changes as a whole: ``silver_rows`` reads it. What a stopped merge wrote
+    is overwritten when it is repeated.
 
     Gold is maintained by deltas: for every merge, the change each customer's
-    counts and total undergo (the new versions of the merged ids minus the
-    versions they replace) is computed from the batch and the stored
-    versions only, recorded under a merge sequence number before silver is
-    touched, and then added to the gold rows of the customers concerned.
-    Each gold row remembers the last sequence number applied to it, so a
-    merge repeated after a stop reuses its recorded delta and never adds it
-    twice. Deltas are computed against silver as it stands, so a batch
-    stopped partway must be merged again before any other batch (``run``
-    does this, as it takes batches in order); merging another batch first is
-    refused. A customer whose transactions all move away keeps a hidden row
-    with zero counts, which ``gold_rows`` leaves out.
+    counts and total undergo (the batch's versions minus all those that lost,
+    stored or incoming) is recorded under the merge's sequence number and then
+    added to the gold rows of the customers concerned. Each gold row remembers
+    the last sequence number applied to it, so a merge repeated after a stop
+    never adds its delta twice. A batch stopped partway must be merged again
+    before any other batch (``run`` does this, as it takes batches in order);
+    merging another batch first is refused. A customer whose transactions all
+    move away keeps a hidden row with zero counts, which ``gold_rows`` leaves out.
     """
 
     def __init__(
@@ -128,73 +147,88 @@ class LayerMerger:
         self.silver = silver
         self.gold = gold
         self.buckets = buckets
+        self.incoming = f"{silver}_incoming"
+        self.replaced = f"{silver}_replaced"
+        self.begun = f"{silver}_merges_begun"
         self.log = f"{silver}_merge_log"
         self.deltas = f"{gold}_deltas" if gold else None
-        self.delta_log = f"{gold}_delta_log" if gold else None
         ensure_checkpoint_dir(spark)
 
     def create(self, template_landed: DataFrame) -> None:
         """Create the empty tables (idempotent)."""
-        spark = self.spark
         empty_silver = finish_silver(silver_candidates(template_landed.limit(0)))
-        create_bucketed(empty_silver.withColumn(BUCKET, bucket_of("transaction_id", self.buckets)), self.silver)
+        none = F.lit(0).cast("bigint")
+        create_partitioned(empty_silver, self.incoming)
+        create_partitioned(empty_silver.withColumn(SEQ, none), self.silver, SEQ)
+        create_partitioned(empty_silver.select("transaction_id", none.alias("written_by"), none.alias(SEQ)), self.replaced, SEQ)
         if self.gold:
-            empty_gold = gold_customer_rows(empty_silver).withColumn(SEQ, F.lit(0).cast("bigint"))
-            create_bucketed(empty_gold.withColumn(BUCKET, bucket_of("customer_id", self.buckets)), self.gold)
-            if not table_exists(spark, self.deltas):
-                spark.createDataFrame([], DELTA_SCHEMA).write.format("parquet").partitionBy(SEQ).saveAsTable(self.deltas)
+            empty_gold = gold_customer_rows(empty_silver).withColumn(SEQ, none)
+            create_partitioned(empty_gold.withColumn(BUCKET, bucket_of("customer_id", self.buckets)), self.gold, BUCKET)
+            create_partitioned(self.spark.createDataFrame([], DELTA_SCHEMA), self.deltas, SEQ)
 
     def merged_batches(self) -> set[str]:
-        return _logged(self.spark, self.log)
+        return set(_logged(self.spark, self.log).values())
+
+    def _stopped(self) -> dict[int, str]:
+        """Merges that began and didn't end."""
+        done = _logged(self.spark, self.log)
+        return {seq: batch for seq, batch in _logged(self.spark, self.begun).items() if seq not in done}
+
+    def _begin(self, batch_id: str) -> int:
+        """The sequence number to merge a batch under: a new one, or that of its
+        attempt that stopped."""
+        stopped = {batch: seq for seq, batch in self._stopped().items()}
+        if batch_id in stopped:
+            return stopped[batch_id]
+        if stopped and self.gold:
+            raise RuntimeError(f"batches {sorted(stopped)} stopped partway; merge them again before merging {batch_id!r}")
+        seq = max(_logged(self.spark, self.begun), default=0) + 1
+        append_by_name(self.spark.createDataFrame([(seq, batch_id)], LOG_SCHEMA), self.begun)
+        return seq
+
+    def _stored(self) -> DataFrame:
+        """Silver's rows in force, each with the merge that wrote it."""
+        ended = ~F.col(SEQ).isin(list(self._stopped()))
+        replaced = self.spark.table(self.replaced).where(ended).select("transaction_id", F.col("written_by").alias(SEQ))
+        return matching(self.spark.table(self.silver).where(ended), replaced, ["transaction_id", SEQ], "left_anti")
+
+    def _write(self, table: str, rows: DataFrame, seq: int) -> None:
+        """Write a merge's rows in place of those of an attempt that stopped."""
+        columns = ", ".join(c for c in self.spark.table(table).columns if c != SEQ)
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({SEQ} = {seq}) SELECT {columns} FROM {{rows}}", rows=rows)
 
     def merge(self, batch_id: str, landed: DataFrame) -> None:
-        """Merge one landed batch: ids not stored yet are appended; stored ids
-        are replaced only by a better row, rewriting just the buckets that
-        hold them; then the batch's delta is added to gold."""
-        spark = self.spark
-        incoming = finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], silver_order()))
-        incoming = incoming.withColumn(BUCKET, bucket_of("transaction_id", self.buckets)).checkpoint(eager=True)
-        keys = ["transaction_id", BUCKET]
-        seq = self._record_delta(batch_id, incoming, keys) if self.gold else None
-        # Stored versions of the incoming ids: only the id and bucket columns
-        # of the touched buckets are read.
-        stored = spark.table(self.silver).select(*keys).join(incoming.select(*keys), keys, "left_semi").checkpoint(eager=True)
-        updates = incoming.join(stored, keys, "left_semi")
-        inserts = incoming.join(stored, keys, "left_anti")
-        # Rewrite first, then append: a batch merged again after a stop finds
-        # its appended ids stored and leaves them as they are.
-        if not stored.isEmpty():
-            upsert_latest(spark, self.silver, updates, "transaction_id", merge_order())
-        inserts.select(*spark.table(self.silver).columns).write.mode("append").insertInto(self.silver)
+        """Merge one landed batch: ids not stored yet are added, stored ids are
+        replaced only by a better row; then the change is added to gold."""
+        seq = self._begin(batch_id)
+        best = finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], silver_order()))
+        best.write.insertInto(self.incoming, overwrite=True)
+        incoming = self.spark.table(self.incoming).withColumn(SEQ, F.lit(seq).cast("bigint"))
+        lost = self._lost(incoming).checkpoint()
+        beaten = lost.where(F.col(SEQ) == seq).select("transaction_id")
+        self._write(self.silver, matching(incoming, beaten, ["transaction_id"], "left_anti"), seq)
+        self._write(self.replaced, lost.where(F.col(SEQ) != seq).withColumnRenamed(SEQ, "written_by"), seq)
         if self.gold:
+            self._write(self.deltas, self._delta(incoming, lost), seq)
             self._apply_delta(seq)
-        _log(spark, self.log, batch_id)
-
-    def _recorded_deltas(self) -> dict[str, int]:
-        """Batch id to merge sequence number, for every recorded delta (one
-        small row per batch)."""
-        if not table_exists(self.spark, self.delta_log):
-            return {}
-        return {r["batch_id"]: r["seq"] for r in self.spark.table(self.delta_log).collect()}
-
-    def _record_delta(self, batch_id: str, incoming: DataFrame, keys: list[str]) -> int:
-        """Compute and record the batch's per-customer delta, before silver
-        changes; a batch whose delta is already recorded reuses it."""
-        spark = self.spark
-        recorded = self._recorded_deltas()
-        if batch_id in recorded:
-            return recorded[batch_id]
-        unfinished = set(recorded) - self.merged_batches()
-        if unfinished:
-            raise RuntimeError(
-                f"batches {sorted(unfinished)} stopped partway; merge them again before merging {batch_id!r}"
-            )
-        seq = max(recorded.values(), default=0) + 1
-        replaced = spark.table(self.silver).join(incoming.select(*keys), keys, "left_semi")
-        winners = first_per_key(replaced.unionByName(incoming.select(*replaced.columns)), ["transaction_id"], merge_order())
+        _log(self.spark, self.log, seq, batch_id)
+
+    def _lost(self, incoming: DataFrame) -> DataFrame:
+        """Of every id that is both stored and incoming, the version that isn't
+        kept; the stored one is, if they are equal. Only ids are compared to
+        find them."""
+        stored, key = self._stored(), ["transaction_id"]
+        both = incoming.select(*key).join(stored.select(*key), key, "left_semi").checkpoint()
+        versions = matching(stored, both, key, "left_semi").unionByName(matching(incoming, both, key, "left_semi"))
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*merge_order(), SEQ))
+        return versions.withColumn("__place", place).where("__place > 1").select(*key, "customer_id", "amount", "transaction_type", SEQ)
+
+    def _delta(self, incoming: DataFrame, lost: DataFrame) -> DataFrame:
+        """What a merge changes in each customer's counts and total."""
         sign = F.col("__sign")
-        signed = winners.withColumn("__sign", F.lit(1)).unionByName(replaced.withColumn("__sign", F.lit(-1)))
-        delta = (
+        signed = incoming.select(*lost.columns).withColumn("__sign", F.lit(1)).unionByName(lost.withColumn("__sign", F.lit(-1)))
+        return (
             signed.groupBy("customer_id")
             .agg(
                 F.sum(sign).alias("d_count"),
@@ -203,12 +237,7 @@ class LayerMerger:
                 F.sum(F.coalesce(F.col("amount"), F.lit(0)) * sign).cast("decimal(38,2)").alias("d_amount"),
             )
             .filter((F.col("d_count") != 0) | (F.col("d_valued") != 0) | (F.col("d_failed") != 0) | (F.col("d_amount") != 0))
-            .withColumn(SEQ, F.lit(seq).cast("bigint"))
         )
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            delta.select(*spark.table(self.deltas).columns).write.mode("overwrite").insertInto(self.deltas)
-        append_by_name(spark.createDataFrame([(batch_id, seq)], "batch_id string, seq bigint"), self.delta_log)
-        return seq
 
     def _apply_delta(self, seq: int) -> None:
         """Add delta ``seq`` to the gold rows it concerns, skipping rows that
@@ -254,7 +283,7 @@ class LayerMerger:
         it had then are merged first.
         """
         done = self.merged_batches()
-        stopped = set(self._recorded_deltas()) - done if self.gold else set()
+        stopped = set(self._stopped().values()) if self.gold else set()
         for batch_id, landed in batches:
             period = batch_id.split("/")[0]
             for old in sorted(b for b in stopped if b != batch_id and b.startswith(f"{period}/")):
@@ -264,7 +293,7 @@ class LayerMerger:
                 self.merge(batch_id, landed)
 
     def silver_rows(self) -> DataFrame:
-        return self.spark.table(self.silver).select(*SILVER_COLUMNS)
+        return self._stored().select(*SILVER_COLUMNS)
 
     def gold_rows(self) -> DataFrame:
         return self.spark.table(self.gold).filter(F.col("transaction_count") > 0).select(*GOLD_COLUMNS)
@@ -277,7 +306,7 @@ def merge_customer_dimension(spark: SparkSession, table: str, batch: DataFrame,
     buckets the batch touches are rewritten. Returns the dimension."""
     ensure_checkpoint_dir(spark)
     incoming = latest_versions(batch).withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
-    create_bucketed(incoming, table)
+    create_partitioned(incoming, table, BUCKET)
     upsert_latest(spark, table, incoming, "id", version_order())
     return spark.table(table).select(*DIMENSION_COLUMNS)
 

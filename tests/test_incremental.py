@@ -3,6 +3,8 @@ order, and merging a batch again changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ledgerflow.session import run_token
 from ledgerflow.sources import tables
 from ledgerflow.sources.catalog import ensure_schema
 from tests.conftest import data_dir
+from tests.rows import LANDED_SCHEMA, T0, landed
 
 
 def test_merge_in_reverse_order_with_a_repeat(spark):
@@ -92,3 +95,22 @@ def test_merges_recover_from_stops_at_every_step(spark, monkeypatch):
     gold = gold_customer_rows(silver)
     assert merger.silver_rows().exceptAll(silver).count() == 0 and silver.exceptAll(merger.silver_rows()).count() == 0
     assert merger.gold_rows().exceptAll(gold).count() == 0 and gold.exceptAll(merger.gold_rows()).count() == 0
+
+
+def test_a_merge_leaves_the_files_of_stored_rows_as_they_are(spark):
+    later = T0 + dt.timedelta(days=1)
+    first = [landed(str(i), str(i % 5)) for i in range(1, 30)]
+    second = [landed("1", "7", landed_at=later), landed("2", "2", amount="1.00"), landed("3", "3"), landed("40", "1")]
+    schema = f"m_{run_token()}"
+    ensure_schema(spark, schema)
+    merger = LayerMerger(spark, f"{schema}.silver", f"{schema}.gold", buckets=4)
+    batches = [spark.createDataFrame(rows, LANDED_SCHEMA) for rows in (first, second, first + second)]
+    merger.create(batches[0])
+    merger.merge("first", batches[0])
+    stored = set(spark.table(merger.silver).inputFiles())
+    merger.merge("second", batches[1])
+    merger.merge("second", batches[1])
+    assert stored <= set(spark.table(merger.silver).inputFiles())
+    silver = clean_transactions(batches[2])
+    assert sorted(merger.silver_rows().collect()) == sorted(silver.collect())
+    assert sorted(merger.gold_rows().collect()) == sorted(gold_customer_rows(silver).collect())
