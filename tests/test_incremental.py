@@ -97,13 +97,14 @@ def test_merges_recover_from_stops_at_every_step(spark, monkeypatch):
     assert merger.gold_rows().exceptAll(gold).count() == 0 and gold.exceptAll(merger.gold_rows()).count() == 0
 
 
-def test_a_merge_leaves_the_files_of_stored_rows_as_they_are(spark):
+@pytest.mark.parametrize("with_gold", [True, False])
+def test_a_merge_leaves_the_files_of_stored_rows_as_they_are(spark, with_gold):
     later = T0 + dt.timedelta(days=1)
     first = [landed(str(i), str(i % 5)) for i in range(1, 30)]
     second = [landed("1", "7", landed_at=later), landed("2", "2", amount="1.00"), landed("3", "3"), landed("40", "1")]
     schema = f"m_{run_token()}"
     ensure_schema(spark, schema)
-    merger = LayerMerger(spark, f"{schema}.silver", f"{schema}.gold", buckets=4)
+    merger = LayerMerger(spark, f"{schema}.silver", f"{schema}.gold" if with_gold else None, buckets=4)
     batches = [spark.createDataFrame(rows, LANDED_SCHEMA) for rows in (first, second, first + second)]
     merger.create(batches[0])
     merger.merge("first", batches[0])
@@ -113,4 +114,5 @@ def test_a_merge_leaves_the_files_of_stored_rows_as_they_are(spark):
     assert stored <= set(spark.table(merger.silver).inputFiles())
     silver = clean_transactions(batches[2])
     assert sorted(merger.silver_rows().collect()) == sorted(silver.collect())
-    assert sorted(merger.gold_rows().collect()) == sorted(gold_customer_rows(silver).collect())
+    if with_gold:
+        assert sorted(merger.gold_rows().collect()) == sorted(gold_customer_rows(silver).collect())
