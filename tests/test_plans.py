@@ -6,6 +6,7 @@ from __future__ import annotations
 from ledgerflow.jobs.exercises import active_only
 from ledgerflow.operators import cleaning, relational
 from ledgerflow.operators.risk import gold_customer_rows, risk_summary
+from ledgerflow.session import session_conf
 from ledgerflow.sources import tables
 from tests.conftest import data_dir
 
@@ -46,3 +47,9 @@ def test_outer_join_is_built_from_inner_and_anti_joins(spark):
     o = tables.customer_orders(spark, data_dir("sf0.001"))
     logical = relational.customers_with_orders(c, o)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftOuter" not in logical and "LeftAnti" in logical and "Inner" in logical
+
+
+def test_landed_rows_are_set_aside_without_being_shuffled(spark):
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(cleaning.quarantine_rows(tables.txn_raw(spark, data_dir("sf0.001"))))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
