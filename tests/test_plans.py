@@ -53,3 +53,15 @@ def test_landed_rows_are_set_aside_without_being_shuffled(spark):
     with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = _plan(cleaning.quarantine_rows(tables.txn_raw(spark, data_dir("sf0.001"))))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_superseded_rows_are_found_anywhere_in_large_files(spark, tmp_path):
+    """Made-up rows in two files of 35,000; the first thousand are landed again at the end."""
+    values = {name: "'1'" for name in cleaning.LANDED_COLUMNS} | {
+        "transaction_id": "string(id % 69000)", "reference": "string(id)",
+        "landed_at": "timestamp_ntz'2025-03-02' + make_dt_interval(0, 0, 0, id div 69000)",
+    }
+    spark.range(0, 70000, 1, 2).selectExpr(*[f"{v} AS {name}" for name, v in values.items()]).write.parquet(f"{tmp_path}/landed")
+    found = cleaning.quarantine_rows(spark.read.parquet(f"{tmp_path}/landed")).collect()
+    assert sorted(int(r["reference"]) for r in found) == list(range(1000))
+    assert {r["reject_reason"] for r in found} == {"superseded"}
