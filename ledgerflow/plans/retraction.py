@@ -62,7 +62,7 @@ def retract_files(
     def of_named(rows: DataFrame, how: str, key: Column = transaction) -> DataFrame:
         return rows.join(named, key == F.col("_named"), how)
 
-    theirs = of_named(landed.select("*", "_metadata"), "left_semi")
+    theirs = of_named(landed.select("*", "_metadata"), "left_semi").checkpoint()
     left = theirs.where(~faulty)
     cleaned = clean_transactions(left, policy).checkpoint()
     changes = silver_changes(clean_transactions(theirs, policy), cleaned).checkpoint()

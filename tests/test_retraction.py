@@ -154,3 +154,11 @@ def test_a_backtest_labels_customers_as_they_were_known_when_the_month_began(spa
     assert got == {
         (1, None): (2, 2, 0, 0.0), (2, "High"): (1, 1, 0, 0.0), (3, "Low"): (2, 3, 1, 1 / 3), (3, None): (1, 1, 0, 0.0), (4, "High"): (1, 1, 0, 0.0),
     }
+
+
+def test_the_retracted_transactions_are_gathered_from_bronze_once(spark, monkeypatch):
+    prefix, cleaned_again = _run(spark, ROWS), []
+    original = retraction.quarantine_rows
+    monkeypatch.setattr(retraction, "quarantine_rows", lambda rows, policy: cleaned_again.append(rows) or original(rows, policy))
+    retraction.retract_files(spark, prefix, [BAD])
+    assert "Join" not in cleaned_again[0]._jdf.queryExecution().optimizedPlan().toString()
