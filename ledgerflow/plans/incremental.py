@@ -1,9 +1,10 @@
 """Incremental upkeep of silver and gold as landed batches arrive.
 
-A merge into silver writes only the rows that enter it, as a partition of their
-own (``_merge_seq``), and notes which stored rows they replace; readers leave
-those out. So a merge costs what its batch needs, however large silver is and
-wherever the replaced rows are stored. Gold and the customer dimension are
+A merge into silver writes only the rows of its batch, as a partition of their
+own (``_merge_seq``), and notes which versions of a transaction lost to another;
+readers leave those out. These tables are bucketed by transaction id, so stored
+and incoming versions meet without being shuffled or sorted, however large silver
+is and however many rows are replaced. Gold and the customer dimension are
 small. They are partitioned by a hash bucket of their key (``_bucket``), and a
 merge rewrites the buckets it touches through Spark's dynamic partition
 overwrite; the new bucket contents are first written to the checkpoint folder (a
@@ -40,10 +41,8 @@ from ledgerflow.sources.catalog import append_by_name, table_exists
 
 BUCKET = "_bucket"
 # Buckets per table; size it so one bucket holds a few hundred megabytes, as a
-# merge rewrites whole buckets.
-DEFAULT_BUCKETS = 16
-# So many keys are sent to every executor at most (some 50 MB there).
-FEW_KEYS = 500_000
+# merge rewrites whole buckets of gold, and one task reads a bucket of silver.
+DEFAULT_BUCKETS = 32
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -57,10 +56,10 @@ def create_partitioned(template: DataFrame, name: str, *by: str) -> None:
         template.limit(0).write.format("parquet").partitionBy(*by).saveAsTable(name)
 
 
-def matching(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Semi or anti join with ``keys``. Few keys are sent to the tasks that read
-    ``rows``, which then needn't be shuffled."""
-    return rows.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, on, how)
+def create_by_id(template: DataFrame, name: str, buckets: int) -> None:
+    """Create an empty table partitioned by merge and bucketed by transaction id."""
+    if not table_exists(template.sparkSession, name):
+        template.limit(0).write.format("parquet").partitionBy(SEQ).bucketBy(buckets, "transaction_id").saveAsTable(name)
 
 
 def overwrite_buckets(spark: SparkSession, name: str, rows: DataFrame) -> None:
@@ -147,7 +146,6 @@ class LayerMerger:
         self.silver = silver
         self.gold = gold
         self.buckets = buckets
-        self.incoming = f"{silver}_incoming"
         self.replaced = f"{silver}_replaced"
         self.begun = f"{silver}_merges_begun"
         self.log = f"{silver}_merge_log"
@@ -158,9 +156,8 @@ class LayerMerger:
         """Create the empty tables (idempotent)."""
         empty_silver = finish_silver(silver_candidates(template_landed.limit(0)))
         none = F.lit(0).cast("bigint")
-        create_partitioned(empty_silver, self.incoming)
-        create_partitioned(empty_silver.withColumn(SEQ, none), self.silver, SEQ)
-        create_partitioned(empty_silver.select("transaction_id", none.alias("written_by"), none.alias(SEQ)), self.replaced, SEQ)
+        create_by_id(empty_silver.withColumn(SEQ, none), self.silver, self.buckets)
+        create_by_id(empty_silver.select("transaction_id", none.alias("written_by"), none.alias(SEQ)), self.replaced, self.buckets)
         if self.gold:
             empty_gold = gold_customer_rows(empty_silver).withColumn(SEQ, none)
             create_partitioned(empty_gold.withColumn(BUCKET, bucket_of("customer_id", self.buckets)), self.gold, BUCKET)
@@ -189,13 +186,18 @@ class LayerMerger:
     def _stored(self) -> DataFrame:
         """Silver's rows in force, each with the merge that wrote it."""
         ended = ~F.col(SEQ).isin(list(self._stopped()))
-        replaced = self.spark.table(self.replaced).where(ended).select("transaction_id", F.col("written_by").alias(SEQ))
-        return matching(self.spark.table(self.silver).where(ended), replaced, ["transaction_id", SEQ], "left_anti")
+        replaced = self.spark.table(self.replaced).where(ended).select(F.col("transaction_id").alias("__id"), "written_by")
+        # The id alone is the join's key, as it is the buckets'; so no row is shuffled.
+        same = (F.col("transaction_id") == F.col("__id")) & (F.abs(F.col(SEQ) - F.col("written_by")) < 1)
+        return self.spark.table(self.silver).where(ended).join(replaced.hint("shuffle_hash"), same, "left_anti")
 
     def _write(self, table: str, rows: DataFrame, seq: int) -> None:
-        """Write a merge's rows in place of those of an attempt that stopped."""
+        """Write a merge's rows in place of those of an attempt that stopped.
+        Rows shuffled by id come in as many parts as there are buckets, so each
+        bucket gets one file."""
         columns = ", ".join(c for c in self.spark.table(table).columns if c != SEQ)
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        static = session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static")
+        with static, session_conf(self.spark, "spark.sql.shuffle.partitions", str(self.buckets)):
             self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({SEQ} = {seq}) SELECT {columns} FROM {{rows}}", rows=rows)
 
     def merge(self, batch_id: str, landed: DataFrame) -> None:
@@ -203,12 +205,10 @@ class LayerMerger:
         replaced only by a better row; then the change is added to gold."""
         seq = self._begin(batch_id)
         best = finish_silver(first_per_key(silver_candidates(landed), ["transaction_id"], silver_order()))
-        best.write.insertInto(self.incoming, overwrite=True)
-        incoming = self.spark.table(self.incoming).withColumn(SEQ, F.lit(seq).cast("bigint"))
+        self._write(self.silver, best, seq)
+        incoming = self.spark.table(self.silver).where(F.col(SEQ) == seq)
         lost = self._lost(incoming).checkpoint()
-        beaten = lost.where(F.col(SEQ) == seq).select("transaction_id")
-        self._write(self.silver, matching(incoming, beaten, ["transaction_id"], "left_anti"), seq)
-        self._write(self.replaced, lost.where(F.col(SEQ) != seq).withColumnRenamed(SEQ, "written_by"), seq)
+        self._write(self.replaced, lost.withColumnRenamed(SEQ, "written_by"), seq)
         if self.gold:
             self._write(self.deltas, self._delta(incoming, lost), seq)
             self._apply_delta(seq)
@@ -216,11 +216,10 @@ class LayerMerger:
 
     def _lost(self, incoming: DataFrame) -> DataFrame:
         """Of every id that is both stored and incoming, the version that isn't
-        kept; the stored one is, if they are equal. Only ids are compared to
-        find them."""
-        stored, key = self._stored(), ["transaction_id"]
-        both = incoming.select(*key).join(stored.select(*key), key, "left_semi").checkpoint()
-        versions = matching(stored, both, key, "left_semi").unionByName(matching(incoming, both, key, "left_semi"))
+        kept; the stored one is, if they are equal."""
+        key = ["transaction_id"]
+        again = self._stored().join(incoming.select(*key).hint("shuffle_hash"), key, "left_semi").checkpoint()
+        versions = again.unionByName(incoming.join(again.select(*key), key, "left_semi"))
         place = F.row_number().over(Window.partitionBy(*key).orderBy(*merge_order(), SEQ))
         return versions.withColumn("__place", place).where("__place > 1").select(*key, "customer_id", "amount", "transaction_type", SEQ)
 

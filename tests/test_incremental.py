@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.risk import gold_customer_rows
 from ledgerflow.plans.incremental import LayerMerger, landing_batches
-from ledgerflow.session import run_token
+from ledgerflow.session import run_token, session_conf
 from ledgerflow.sources import tables
 from ledgerflow.sources.catalog import ensure_schema
 from tests.conftest import data_dir
@@ -116,3 +116,18 @@ def test_a_merge_leaves_the_files_of_stored_rows_as_they_are(spark, with_gold):
     assert sorted(merger.silver_rows().collect()) == sorted(silver.collect())
     if with_gold:
         assert sorted(merger.gold_rows().collect()) == sorted(gold_customer_rows(silver).collect())
+
+
+def test_stored_rows_are_neither_shuffled_nor_sorted_when_many_are_replaced(spark):
+    first = [landed(str(i), str(i % 5)) for i in range(1, 30)]
+    second = [landed(str(i), "7", landed_at=T0 + dt.timedelta(days=1)) for i in range(1, 20)]
+    schema = f"m_{run_token()}"
+    ensure_schema(spark, schema)
+    merger = LayerMerger(spark, f"{schema}.silver", buckets=4)
+    batches = [spark.createDataFrame(rows, LANDED_SCHEMA) for rows in (first, second)]
+    merger.create(batches[0])
+    merger.run(zip(("first", "second"), batches))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if there were too many to send
+        plan = merger.silver_rows()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert sorted(merger.silver_rows().collect()) == sorted(clean_transactions(batches[0].union(batches[1])).collect())
