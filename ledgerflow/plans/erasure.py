@@ -12,11 +12,13 @@ a request that was stopped is finished by repeating it.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import silver_values
+from ledgerflow.operators.positions import POSITION, not_at, position
 from ledgerflow.operators.risk import RiskRules, gold_customer_rows
 from ledgerflow.plans.layers import layer_table
 from ledgerflow.session import ensure_checkpoint_dir
@@ -48,21 +50,30 @@ def erase_customers(
     named = spark.table(bronze).select(transaction.alias("transaction_id"), customer.alias("customer_id")).join(ids, "customer_id", "left_semi")
     transactions = named.where("transaction_id is not null").select("transaction_id").distinct().checkpoint()
 
+    def left(table: str, *named: tuple[DataFrame, Column]) -> DataFrame:
+        """A table's rows but those whose key is among the keys it comes with.
+        Only keys are shuffled to find these, and rows without one aren't."""
+        gone = [
+            spark.table(table).select(*position(), key.alias("_key")).where("_key is not null").join(keys.toDF("_key"), "_key", "left_semi")
+            for keys, key in named
+        ]
+        rows = spark.table(table).select(F.struct("*").alias("_row"), *position())
+        return not_at(rows, reduce(DataFrame.union, gone).select(*POSITION)).select("_row.*")
+
     def landed_left(table: str) -> DataFrame:
-        rows = _without(spark.table(table), transactions, transaction)
-        return _without(rows, ids, F.when(transaction.isNull(), customer))
+        return left(table, (transactions, transaction), (ids, F.when(transaction.isNull(), customer)))
 
     counted = []
 
-    def replace(name: str, table: str, left: DataFrame) -> None:
+    def replace(name: str, table: str, rows: DataFrame) -> None:
         before = spark.table(table).count()
-        counted.append((name, before, replace_table(left, table, fmt).count()))
+        counted.append((name, before, replace_table(rows, table, fmt).count()))
         drop_leftovers(spark, table)
 
     for table, column in others.items():
         replace(table.split(".")[-1], table, _without(spark.table(table), ids, F.col(column)))
     replace("quarantine", quarantine, landed_left(quarantine))
-    replace("silver", silver, _without(spark.table(silver), transactions, F.col("transaction_id")))
+    replace("silver", silver, left(silver, (transactions, F.col("transaction_id"))))
     replace("gold", gold, gold_customer_rows(spark.table(silver), rules))
     replace("bronze", bronze, landed_left(bronze))
     return spark.createDataFrame(counted, "table_name string, rows_before long, rows_left long")

@@ -12,7 +12,7 @@ from ledgerflow.operators import currency, risk
 from ledgerflow.operators.cleaning import SILVER_POLICY, CleaningPolicy, clean_transactions, quarantine_rows
 from ledgerflow.operators.rules import Rule, rows_meeting, rule_report
 from ledgerflow.plans import erasure, layers
-from ledgerflow.session import run_token
+from ledgerflow.session import run_token, session_conf
 from ledgerflow.sources import catalog
 from ledgerflow.sources.catalog import ensure_schema, replace_table
 from tests.rows import LANDED_SCHEMA, T0, landed
@@ -137,3 +137,20 @@ def test_erasure_is_finished_by_repeating_it(spark, monkeypatch, stop):
     assert spark.table(f"{prefix}_gold.transactions").exceptAll(again).isEmpty()
     names = [t["tableName"] for s in layers.STAGES for t in spark.sql(f"SHOW TABLES IN {prefix}_{s}").collect() if not t["isTemporary"]]
     assert not [n for n in names if "__" in n]
+
+
+def test_erasure_sends_only_keys_around(spark, monkeypatch):
+    prefix, plans = _prefix(spark), {}
+    rows = [landed("1", "7"), landed("1", "1"), landed("2", "1"), landed(None, "7")]
+    layers.run_layers(spark, spark.createDataFrame(rows, LANDED_SCHEMA), prefix)
+
+    def replace(df, name, *args):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return replace_table(df, name, *args)
+
+    monkeypatch.setattr(erasure, "replace_table", replace)
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if there were too many keys to send
+        erasure.erase_customers(spark, prefix, spark.createDataFrame([(7,)], "id long"), {})
+    for table in ("bronze.transactions", "silver.transactions", "silver.transactions_quarantine"):
+        whole_rows = plans[f"{prefix}_{table}"].split("BroadcastExchange")[0]
+        assert "BroadcastHashJoin" in whole_rows and "Exchange" not in whole_rows and "SortMergeJoin" not in whole_rows
